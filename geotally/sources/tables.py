@@ -24,6 +24,10 @@ ANSWER_KEYS = ["geo_id", "state", "county", "county_subdivision"]
 SURVEY_KEYS = HARVEST_KEYS + ANSWER_KEYS
 
 
+#: Stands for an unquoted empty CSV cell while parsing; such cells read as null.
+NULL_MARK = "\u0000"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the stored table ``name`` from ``folder`` (any Hadoop URI)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -41,6 +45,9 @@ def scan_survey_csv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame
             .option("escape", '"')
             .option("enforceSchema", "false")
             .option("inferSchema", "false")
+            # An unquoted empty cell is null, a quoted one ("") the empty text.
+            .option("nullValue", NULL_MARK)
+            .option("emptyValue", "")
             .csv(path))
 
 
