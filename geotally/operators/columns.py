@@ -30,11 +30,30 @@ def melt(df: DataFrame, keep: list[str], columns: list[str],
 
     A generator (``inline`` over an array of structs) runs inside the scan's
     pipeline, so the long form is never materialised before aggregation.
+    The raw cells are melted first and ``value`` (e.g. a typed view) is
+    applied once to the long column: one small expression instead of one per
+    column, which keeps wide tables inside whole-stage code generation.
     """
-    value = value or (lambda c: F.col(c))
-    pairs = F.array(*[F.struct(F.lit(c).alias(name), value(c).alias(value_name))
+    pairs = F.array(*[F.struct(F.lit(c).alias(name), F.col(c).alias(value_name))
                       for c in columns])
-    return df.select(*keep, F.inline(pairs))
+    long = df.select(*keep, F.inline(pairs))
+    if value is not None:
+        long = long.withColumn(value_name, value(value_name))
+    return long
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the scan yields fewer tasks.
+
+    A scan makes one task per file split; a small table in one Parquet row
+    group is one task however many cores there are.  Before CPU-heavy work
+    on every cell, such input is redistributed round-robin.  Large inputs
+    already have far more splits than cores and pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def lit_array(values: list[str]) -> Column:

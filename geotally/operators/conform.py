@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.functions.values import FIPS_WIDTHS, VALUE_TYPE, fips_normal, typed_value
+from geotally.functions.values import FIPS_WIDTHS, fips_normal, typed_value
 from geotally.operators.columns import variable_columns
 from geotally.sources.tables import HARVEST_KEYS, SURVEY_KEYS
 
@@ -153,11 +153,14 @@ def survey_unpivot_long(extract: DataFrame) -> DataFrame:
     lower = {c.lower(): c for c in extract.columns}
     pairs = [(c, lower.get(c.lower()[:-1] + "m")) for c in variable_columns(extract)
              if c.lower().endswith("e")]
-    items = F.array(*[F.struct(F.lit(e).alias("variable"), typed_value(e).alias("estimate"),
-                               (typed_value(m) if m else F.lit(None).cast(VALUE_TYPE))
-                               .alias("margin")) for e, m in pairs])
+    items = F.array(*[F.struct(F.lit(e).alias("variable"), F.col(e).alias("estimate"),
+                               (F.col(m) if m else F.lit(None).cast("string")).alias("margin"))
+                      for e, m in pairs])
     keys = [fips_normal("state_fips", 2).alias("state_fips"),
             fips_normal("county_fips", 3).alias("county_fips"),
             fips_normal("county_subdivision", 5).alias("county_subdivision")]
-    long = extract.select("year", *keys, "state_name", "county_name", F.inline(items))
+    # Melt the raw text, then type each long column once.
+    long = (extract.select("year", *keys, "state_name", "county_name", F.inline(items))
+            .withColumn("estimate", typed_value("estimate"))
+            .withColumn("margin", typed_value("margin")))
     return long.where(F.col("estimate").isNotNull() | F.col("margin").isNotNull())

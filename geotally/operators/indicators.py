@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.values import TOTAL_TYPE, sum_total, typed_value
+from geotally.operators.columns import spread
 from geotally.operators.geography import check_variables
 
 SURVEY_YEARS = tuple(range(2010, 2023))
@@ -174,19 +175,18 @@ def aggregate_margin_of_error(extract: DataFrame) -> DataFrame:
     pairs = [(c, lower[c.lower()[:-1] + "m"]) for c in extract.columns
              if c.lower().endswith("e") and c.lower()[:-1] + "m" in lower
              and c.lower() not in ("state", "state_name", "county_name")]
-    aggs: list[Column] = []
-    for i, (e, m) in enumerate(pairs):
-        ev, mv = typed_value(e), typed_value(m)
-        usable = mv.isNotNull() & (mv >= 0)
-        aggs += [
-            F.sum(ev).cast(TOTAL_TYPE).alias(f"e{i}"),
-            F.sqrt(F.sum(F.when(usable, F.pow(mv.cast("double"), 2)))).alias(f"m{i}"),
-            F.count(F.when(ev.isNotNull() & ~F.coalesce(usable, F.lit(False)), 1)).alias(f"u{i}"),
-        ]
-    wide = (extract.select("year", "state_name", *[c for p in pairs for c in p])
-            .groupBy("year", "state_name").agg(*aggs))
-    rows = F.array(*[F.struct(F.lit(e).alias("variable"), F.col(f"e{i}").alias("estimate"),
-                              F.col(f"m{i}").alias("margin"),
-                              F.col(f"u{i}").cast("bigint").alias("unknown_margins"))
-                     for i, (e, _m) in enumerate(pairs)])
-    return wide.select("year", "state_name", F.inline(rows))
+    # Melt (estimate, margin) pairs in the scan pipeline, type them once,
+    # then aggregate per (year, state, variable).
+    items = F.array(*[F.struct(F.lit(e).alias("variable"), F.col(e).alias("e"),
+                               F.col(m).alias("m")) for e, m in pairs])
+    cells = (spread(extract.select("year", "state_name", *[c for p in pairs for c in p]))
+             .select("year", "state_name", F.inline(items))
+             .select("year", "state_name", "variable", typed_value("e").alias("e"),
+                     typed_value("m").alias("m")))
+    ev, mv = F.col("e"), F.col("m")
+    usable = mv.isNotNull() & (mv >= 0)
+    return cells.groupBy("year", "state_name", "variable").agg(
+        F.sum(ev).cast(TOTAL_TYPE).alias("estimate"),
+        F.sqrt(F.sum(F.when(usable, F.pow(mv.cast("double"), 2)))).alias("margin"),
+        F.count(F.when(ev.isNotNull() & ~F.coalesce(usable, F.lit(False)), 1))
+        .cast("bigint").alias("unknown_margins"))

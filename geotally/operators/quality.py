@@ -25,12 +25,15 @@ def survey_validation(survey: DataFrame, states: DataFrame, first_year: int = 20
                         F.col("state_name").alias("_ref_name"))
     rows = survey.withColumn("_fips", fips_normal("state_fips", 2))
     joined = rows.join(ref, rows["_fips"] == ref["_ref_fips"], "left")
-    bad_cell = F.lit(False)
-    for c in variable_columns(survey):
-        v = F.col(c)
+    # One lambda over the row's cells instead of a 60-way OR: the check is a
+    # small expression however wide the extract is.
+    cells = F.array(*[F.col(c).cast("string") for c in variable_columns(survey)])
+
+    def bad(v):
         t = F.trim(v)
-        ok = v.isNull() | v.rlike(r"^\s*$") | (t == "NA") | t.rlike(NUMBER_PATTERN)
-        bad_cell = bad_cell | ~ok
+        return ~(v.isNull() | v.rlike(r"^\s*$") | (t == "NA") | t.rlike(NUMBER_PATTERN))
+
+    bad_cell = F.exists(cells, bad)
     unknown_state = F.col("_ref_fips").isNull() | ~F.col("state_name").eqNullSafe(
         F.col("_ref_name"))
     reason = (F.when(F.col("geo_id").isNull(), "placeholder")
