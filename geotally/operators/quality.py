@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.functions.values import NUMBER_PATTERN, fips_normal
-from geotally.operators.columns import variable_columns
+from geotally.operators.columns import spread, variable_columns
 
 REASONS = ("placeholder", "unknown_state", "bad_year", "bad_value")
 
@@ -23,7 +23,7 @@ def survey_validation(survey: DataFrame, states: DataFrame, first_year: int = 20
     """
     ref = states.select(F.col("state_fips").alias("_ref_fips"),
                         F.col("state_name").alias("_ref_name"))
-    rows = survey.withColumn("_fips", fips_normal("state_fips", 2))
+    rows = spread(survey).withColumn("_fips", fips_normal("state_fips", 2))
     joined = rows.join(ref, rows["_fips"] == ref["_ref_fips"], "left")
     # One lambda over the row's cells instead of a 60-way OR: the check is a
     # small expression however wide the extract is.
