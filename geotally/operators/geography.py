@@ -34,6 +34,64 @@ def _totals(variables: Sequence[str]) -> list[Column]:
     return [sum_total(v).alias(f"{v}_total") for v in variables]
 
 
+def select_variables(survey: DataFrame, variables: Sequence[str],
+                     keys: Sequence[str] = ("year", "state_name", "county_name")) -> DataFrame:
+    """Keep the place keys and the asked variables; the scan reads only these."""
+    variables = check_variables(survey, variables)
+    return survey.select(*keys, *variables)
+
+
+def filter_year(survey: DataFrame, year: int) -> DataFrame:
+    """Rows of one survey year (a pushed-down Parquet predicate)."""
+    return survey.where(F.col("year") == F.lit(int(year)))
+
+
+def filter_name_equals(df: DataFrame, column: str, value: str) -> DataFrame:
+    """Rows whose ``column`` equals ``value`` exactly (case and spaces matter)."""
+    return df.where(F.col(column) == F.lit(value))
+
+
+def filter_county_contains(survey: DataFrame, state_name: str, text: str) -> DataFrame:
+    """Rows of a state whose county name contains ``text`` literally.
+
+    ``Column.contains`` is a plain substring test ('%' and '.' are ordinary
+    characters), unlike LIKE or a regular expression.
+    """
+    return survey.where((F.col("state_name") == F.lit(state_name))
+                        & F.col("county_name").contains(F.lit(text)))
+
+
+def total_national(rows: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """One row of totals over all ``rows``; null totals when there are none."""
+    out = rows.agg(*_totals(variables))
+    return out.select(F.lit(None).cast("string").alias("county_name"), *out.columns)
+
+
+def total_state(rows: DataFrame, state_name: str, variables: Sequence[str]) -> DataFrame:
+    """One row of totals over the rows of one state; null totals if it has none."""
+    return total_national(filter_name_equals(rows, "state_name", state_name), variables)
+
+
+def total_county(rows: DataFrame, state_name: str, county: str,
+                 variables: Sequence[str]) -> DataFrame:
+    """Totals per matching county name; zero or more rows."""
+    return (filter_county_contains(rows, state_name, county)
+            .groupBy("county_name").agg(*_totals(variables)))
+
+
+def first_row(df: DataFrame, *order: str | Column) -> DataFrame:
+    """The first row by ``order``: a top-1 (TakeOrderedAndProject), not a sort."""
+    return df.orderBy(*order).limit(1)
+
+
+def row_to_map(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Chosen columns of each row as one ``name -> value`` map column ``values``."""
+    pairs = []
+    for c in columns:
+        pairs += [F.lit(c), F.col(c)]
+    return df.select(*keep, F.create_map(*pairs).alias("values"))
+
+
 def aggregate_by_geography(survey: DataFrame, year: int,
                            state_name: str | None = None,
                            county: str | None = None,
@@ -50,29 +108,21 @@ def aggregate_by_geography(survey: DataFrame, year: int,
       and no row when nothing matches.
 
     Columns: ``county_name`` (null unless at county level), then
-    ``<variable>_total`` per variable, in the given order.
+    ``<variable>_total`` per variable, in the given order.  Arguments are
+    checked before any job runs.
     """
     if county is not None and state_name is None:
         raise ValueError("a county needs its state")
     variables = check_variables(survey, variables)
     # Project first so the scan reads only the asked columns; the year filter
     # is a pushed-down Parquet predicate (and prunes year partitions).
-    rows = (survey.select("year", "state_name", "county_name", *variables)
-            .where(F.col("year") == F.lit(year)))
+    rows = filter_year(select_variables(survey, variables), year)
     if state_name is None:
-        out = rows.agg(*_totals(variables))
-        return out.select(F.lit(None).cast("string").alias("county_name"), *out.columns)
-    rows = rows.where(F.col("state_name") == F.lit(state_name))
+        return total_national(rows, variables)
     if county is None:
-        out = rows.agg(*_totals(variables))
-        return out.select(F.lit(None).cast("string").alias("county_name"), *out.columns)
-    # Column.contains is a literal substring test: '%' and '.' are plain.
-    grouped = (rows.where(F.col("county_name").contains(F.lit(county)))
-               .groupBy("county_name").agg(*_totals(variables)))
-    if all_matches:
-        return grouped
-    # Top-1 by name: planned as TakeOrderedAndProject, no global sort.
-    return grouped.orderBy("county_name").limit(1)
+        return total_state(rows, state_name, variables)
+    grouped = total_county(rows, state_name, county, variables)
+    return grouped if all_matches else first_row(grouped, "county_name")
 
 
 def totals_long(survey: DataFrame, year: int, state_name: str | None = None,
@@ -135,5 +185,7 @@ def level_totals(survey: DataFrame, keys: Sequence[str],
 
 __all__ = [
     "DEFAULT_VARIABLES", "TOTAL_TYPE", "aggregate_by_geography", "check_variables",
-    "county_name_search", "geography_rollup", "level_totals", "totals_long",
+    "county_name_search", "filter_county_contains", "filter_name_equals", "filter_year",
+    "first_row", "geography_rollup", "level_totals", "row_to_map", "select_variables",
+    "total_county", "total_national", "total_state", "totals_long",
 ]

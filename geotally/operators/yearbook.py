@@ -33,6 +33,13 @@ def check_year(year: int) -> int:
     return int(year)
 
 
+def select_year_column(raw: DataFrame, year: int) -> DataFrame:
+    """The place label and one year's cells, the year chosen by name."""
+    year = check_year(year)
+    return raw.select("report_id", "scope", "line_no", LABEL,
+                      F.col(year_column(year)).alias("raw"))
+
+
 def _blank(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "")
 
@@ -77,9 +84,8 @@ def resident_count(raw: DataFrame, year: int, place: str | None,
     year = check_year(year)
     if not place:
         raise ValueError("a place is required")
-    cell = F.col(year_column(year))
-    hits = (raw.where((F.col("scope") == F.lit(scope)) & (F.col(LABEL) == F.lit(place)))
-            .select("report_id", "line_no", cell.alias("raw")))
+    hits = (select_year_column(raw, year)
+            .where((F.col("scope") == F.lit(scope)) & (F.col(LABEL) == F.lit(place))))
     first = hits.orderBy("report_id", "line_no").limit(1)
     return first.select(F.lit(place).alias("place"), F.lit(year).alias("year"), "raw",
                         persons("raw").alias("persons"))

@@ -210,3 +210,25 @@ SURVEY_UNPIVOT_LONG_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"{fips('county_subdivision', 5)} AS county_subdivision, state_name, county_name, "
     f"'{e}' AS variable, {typed(e)} AS estimate, {typed(e[:-1] + 'm')} AS margin FROM extract_a"
     for e in EXTRACT_A_ESTIMATES) + ") WHERE estimate IS NOT NULL OR margin IS NOT NULL"
+
+
+def merge_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The two harvests joined on their nine keys (FIPS normalised, null-safe)."""
+    return conform.merge_extracts(_a(spark, folder), _b(spark, folder))
+
+
+def _merge_sql() -> str:
+    a_vars = EXTRACT_A_ESTIMATES + [e[:-1] + "m" for e in EXTRACT_A_ESTIMATES]
+    shared = [c for c in a_vars if c in EXTRACT_B_ESTIMATES]
+    cols = [f"a.{k} AS {k}" for k in SURVEY_KEYS]
+    cols += [f"a.{c} AS {c}_x" if c in shared else f"a.{c} AS {c}" for c in a_vars]
+    cols += [f"b.{c} AS {c}_y" if c in shared else f"b.{c} AS {c}" for c in EXTRACT_B_ESTIMATES]
+    return f"""
+WITH a AS (SELECT {_NORMAL_KEYS}, {", ".join(a_vars)} FROM extract_a),
+     b AS (SELECT {_NORMAL_KEYS}, {", ".join(EXTRACT_B_ESTIMATES)} FROM extract_b)
+SELECT {", ".join(cols)}
+FROM a JOIN b ON {" AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in SURVEY_KEYS)}
+"""
+
+
+MERGE_EXTRACTS_SQL = _merge_sql()
