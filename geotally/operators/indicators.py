@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from geotally.functions.values import TOTAL_TYPE, sum_total, typed_value
 from geotally.operators.columns import spread
 from geotally.operators.geography import check_variables
+from geotally.operators.ranking import top_k_per_group
 
 SURVEY_YEARS = tuple(range(2010, 2023))
 
@@ -128,11 +129,9 @@ def top_counties_by_variable(survey: DataFrame, year: int = 2022,
               .groupBy("state_name", "county_name")
               .agg(sum_total(variable).alias("total"))
               .where(F.col("total").isNotNull()))
-    w = Window.partitionBy("state_name").orderBy(F.col("total").desc(),
-                                                 F.col("county_name").asc())
-    return (totals.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("state_name", "rank", "county_name", "total"))
+    order = [F.col("total").desc(), F.col("county_name").asc()]
+    ranked = top_k_per_group(totals, ["state_name"], order, k, salt_by=["county_name"])
+    return ranked.select("state_name", "rank", "county_name", "total")
 
 
 RACE_COLUMN = re.compile(r"^b05003([a-z])_(001|023)e$")

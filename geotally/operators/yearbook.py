@@ -2,21 +2,21 @@
 
 A report is a sectioned crosstab: a ``REGION`` marker row, its rows, a
 ``COUNTRY`` marker row, its rows; one text column per fiscal year.  The
-section of a row depends on line order, so it is found with a running
-``last(..., ignorenulls)`` window per report — each window partition is one
-report (a few hundred lines), never the whole table.  Everything after
-that is a generator (``inline``) in the same pipeline and small
-aggregations.
+section of a row depends on line order; it is found from the report's few
+marker rows (see :func:`with_sections`), so no job needs all lines of a
+report in one task.  Everything after that is a generator (``inline``) in
+the same pipeline, aggregations and size-checked joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.functions.values import COUNT_PATTERN, persons
+from geotally.operators.ranking import top_k_per_group
 
 YEARS = tuple(range(2014, 2024))
 LABEL = "last_residence"
@@ -45,16 +45,31 @@ def _blank(c: Column) -> Column:
 
 
 def with_sections(raw: DataFrame) -> DataFrame:
-    """Add ``is_marker`` and ``section`` (trimmed marker label, null before any)."""
+    """Add ``is_marker`` and ``section`` (trimmed marker label, null before any).
+
+    A row's section is set by the last marker row above it in its report.
+    Markers are a handful per report, so they are gathered per report into
+    a small sorted list and joined back on ``report_id``; each row then picks
+    its section from that list.  Unlike a window ordered within each report,
+    this never sends a whole report to one task: the per-report lists are
+    broadcast when small, and AQE splits a skewed report otherwise.
+    """
     label = F.trim(F.col(LABEL))
     all_blank = F.lit(True)
     for y in YEARS:
         all_blank = all_blank & _blank(F.col(year_column(y)))
-    is_marker = label.isin(*MARKERS) & all_blank
-    w = (Window.partitionBy("report_id").orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (raw.withColumn("is_marker", is_marker)
-            .withColumn("section", F.last(F.when(is_marker, label), ignorenulls=True).over(w)))
+    rows = raw.withColumn("is_marker", label.isin(*MARKERS) & all_blank)
+    markers = (rows.where("is_marker")
+               .groupBy("report_id")
+               .agg(F.array_sort(F.collect_list(
+                   F.struct("line_no", F.trim(F.col(LABEL)).alias("section"))))
+                   .alias("_markers")))
+    joined = rows.join(markers, "report_id", "left")
+    above = F.filter(F.coalesce("_markers", F.array().cast(
+        "array<struct<line_no:int,section:string>>")),
+        lambda m: m["line_no"] <= F.col("line_no"))
+    section = F.element_at(above, -1)["section"]
+    return joined.withColumn("section", F.when(F.size(above) > 0, section)).drop("_markers")
 
 
 def yearbook_tidy(raw: DataFrame, years: Sequence[int] = YEARS) -> DataFrame:
@@ -122,33 +137,57 @@ def yearbook_compare_years(raw: DataFrame, places: Sequence[str],
                         *[persons(year_column(y)).alias(str(y)) for y in years])
 
 
-def _first_total_line(tidy: DataFrame) -> Column:
-    w = Window.partitionBy("report_id", "section")
-    return F.min(F.when(F.col("is_total"), F.col("line_no"))).over(w)
+def _stated_totals(tidy: DataFrame) -> DataFrame:
+    """Per (report, section, year): persons and line of the first 'Total' row.
+
+    ``min_by`` skips rows whose ordering is null, so only 'Total' rows
+    compete; a plain aggregation, partially combined before the shuffle.
+    """
+    is_total = F.col("is_total")
+    return tidy.groupBy("report_id", "section", "year").agg(
+        F.min_by(F.col("persons"), F.when(is_total, F.col("line_no"))).alias("total"),
+        F.min(F.when(is_total, F.col("line_no"))).alias("_total_line"))
 
 
 def yearbook_total_check(raw: DataFrame) -> DataFrame:
-    """Each section's stated total against the sum of its other rows."""
+    """Each section's stated total against the sum of its other rows.
+
+    One aggregation per (report, section, year): the stated total is the
+    first 'Total' row's persons, and the parts are all rows minus that row,
+    so no window or self-join is needed.
+    """
     tidy = yearbook_tidy(raw).where(F.col("section").isNotNull())
-    tidy = tidy.withColumn("_total_line", _first_total_line(tidy))
-    stated = F.col("line_no") == F.col("_total_line")
-    other = ~F.coalesce(stated, F.lit(False))
-    out = tidy.groupBy("report_id", "section", "year").agg(
-        F.max(F.when(stated, F.col("persons"))).alias("stated_total"),
-        F.sum(F.when(other, F.col("persons"))).cast("bigint").alias("parts_sum"),
-        F.count(F.when(other & F.col("persons").isNull(), 1)).cast("bigint").alias("null_parts"))
+    is_total = F.col("is_total")
+    p = F.col("persons")
+    agg = tidy.groupBy("report_id", "section", "year").agg(
+        F.min_by(p, F.when(is_total, F.col("line_no"))).alias("stated_total"),
+        F.count(F.when(is_total, 1)).alias("_totals"),
+        F.sum(p).alias("_sum"), F.count(p).alias("_nonnull"),
+        F.count(F.when(p.isNull(), 1)).alias("_null"))
+    has_total = F.col("_totals") > 0
+    stated = F.col("stated_total")
+    # Remove the stated-total row from the parts.
+    other_nonnull = F.col("_nonnull") - F.when(has_total & stated.isNotNull(), 1).otherwise(0)
+    parts = F.when(other_nonnull > 0,
+                   F.col("_sum") - F.coalesce(F.when(has_total, stated), F.lit(0)))
+    null_parts = F.col("_null") - F.when(has_total & stated.isNull(), 1).otherwise(0)
+    out = agg.select("report_id", "section", "year", "stated_total",
+                     parts.cast("bigint").alias("parts_sum"),
+                     null_parts.cast("bigint").alias("null_parts"))
     return out.select("report_id", "section", "year", "stated_total", "parts_sum",
                       (F.col("stated_total") - F.col("parts_sum")).alias("difference"),
                       "null_parts")
 
 
 def yearbook_share_of_total(raw: DataFrame) -> DataFrame:
-    """Each place's share of its section's total, per report and year."""
+    """Each place's share of its section's total, per report and year.
+
+    Totals are aggregated per (report, section, year) and joined back; the
+    joined side is a few rows per report, broadcast by Catalyst's size check.
+    """
     tidy = yearbook_tidy(raw).where(F.col("section").isNotNull())
-    w = Window.partitionBy("report_id", "section", "year")
-    total = F.min_by(F.when(F.col("is_total"), F.col("persons")),
-                     F.when(F.col("is_total"), F.col("line_no"))).over(w)
-    out = tidy.withColumn("total", total).where(~F.col("is_total"))
+    totals = _stated_totals(tidy).drop("_total_line")
+    out = tidy.where(~F.col("is_total")).join(totals, ["report_id", "section", "year"], "left")
     share = F.when(F.col("total") != 0,
                    F.col("persons").cast("double") / F.col("total").cast("double"))
     return out.select("report_id", "line_no", "year", "section", "place", "persons",
@@ -166,11 +205,9 @@ def yearbook_top_countries(raw: DataFrame, k: int = 10) -> DataFrame:
     label = F.trim(F.col("place"))
     cand = tidy.where(~label.isin("Total", "Unknown") & ~label.startswith("All other")
                       & F.col("persons").isNotNull())
-    w = Window.partitionBy("report_id", "year").orderBy(F.col("persons").desc(),
-                                                        F.col("place").asc())
-    return (cand.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("report_id", "year", "rank", "place", "persons"))
+    order = [F.col("persons").desc(), F.col("place").asc(), F.col("line_no").asc()]
+    ranked = top_k_per_group(cand, ["report_id", "year"], order, k, salt_by=["line_no"])
+    return ranked.select("report_id", "year", "rank", "place", "persons")
 
 
 def yearbook_country_trend(raw: DataFrame, first: int = YEARS[0],
