@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
-from geotally.functions.values import (  # noqa: F401
+from geotally.functions.values import (
     NUMBER_PATTERN,
     fips_normal,
     is_number,
@@ -9,3 +9,6 @@ from geotally.functions.values import (  # noqa: F401
     sum_total,
     typed_value,
 )
+
+__all__ = ["NUMBER_PATTERN", "fips_normal", "is_number", "json_array_size", "persons",
+           "sum_total", "typed_value"]
