@@ -62,6 +62,19 @@ def missing_geographies(spark: SparkSession, folder: str) -> DataFrame:
     return harvest.missing_geographies(counties, read_table(spark, folder, "extract_b"))
 
 
+def survey_from_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Survey rows rebuilt from the landed subdivision answers.
+
+    Final attempts only; the batches of a subdivision are combined into one
+    wide row over the current extract's 60 estimates; counties whose answers
+    are all empty keep one placeholder row.
+    """
+    landed = _landing(spark, folder)
+    variables = estimate_columns(read_table(spark, folder, "extract_b"))
+    return harvest.landed_to_survey(landed, harvest.discover_counties(landed), variables,
+                                    keep_empty=True)
+
+
 def survey_validate_quarantine(spark: SparkSession, folder: str,
                                out: str | None = None) -> DataFrame:
     """Validate every survey row; valid rows and quarantined rows go to two tables.
@@ -106,9 +119,9 @@ FROM states s, range(2010, 2023) y(year)
 
 DISCOVER_COUNTIES_SQL = f"""
 WITH o AS (SELECT year, state_fips, state_name, landed_at, request_id,
-                  unnest(CAST(body AS JSON[])) AS o
+                  unnest(CASE WHEN {_GOOD} THEN CAST(body AS JSON[]) END) AS o
            FROM api_responses
-           WHERE geo_for = 'county:*' AND error IS NULL AND {_GOOD}),
+           WHERE geo_for = 'county:*' AND error IS NULL),
      c AS (SELECT year, state_fips, state_name, landed_at, request_id,
                   o ->> 'county' AS county_fips, o ->> 'NAME' AS county_name FROM o)
 SELECT year, state_fips, arg_max(state_name, (landed_at, request_id)) AS state_name, county_fips,
@@ -181,6 +194,43 @@ WHERE NOT EXISTS (SELECT 1 FROM extract_b e WHERE e.year = c.year
 """
 
 
+def _from_landing_sql() -> str:
+    codes = [v.upper() for v in EXTRACT_B_ESTIMATES]
+    pivot = ", ".join(f"max(CASE WHEN k = '{c}' THEN v END) AS {c.lower()}" for c in codes)
+    return f"""
+WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (
+             PARTITION BY year, geo_in, geo_for, fields
+             ORDER BY attempt DESC, landed_at DESC, request_id DESC) AS rn
+           FROM api_responses WHERE starts_with(geo_for, 'county subdivision:')) WHERE rn = 1),
+     c AS ({DISCOVER_COUNTIES_SQL}),
+     o AS (SELECT year, state_fips, county_fips,
+                  unnest(CASE WHEN {_GOOD} THEN CAST(body AS JSON[]) END) AS o
+           FROM f WHERE error IS NULL),
+     kv AS (SELECT year, state_fips, county_fips, o ->> 'GEO_ID' AS geo_id, o ->> 'state' AS state,
+                   o ->> 'county' AS county, o ->> 'county subdivision' AS county_subdivision,
+                   k, CASE json_type(o -> ('$."' || k || '"')) WHEN 'NULL' THEN NULL
+                        WHEN 'VARCHAR' THEN o ->> ('$."' || k || '"')
+                        ELSE CAST(o -> ('$."' || k || '"') AS VARCHAR) END AS v
+            FROM (SELECT *, unnest(json_keys(o)) AS k FROM o)),
+     w AS (SELECT year, state_fips, county_fips, geo_id, state, county, county_subdivision, {pivot}
+           FROM kv GROUP BY ALL),
+     e AS (SELECT year, state_fips, county_fips FROM f GROUP BY ALL
+           HAVING count(*) = count(*) FILTER (
+             WHERE error IS NULL AND (CASE WHEN {_GOOD} THEN json_array_length(body) END) = 0))
+SELECT w.year, w.state_fips, c.state_name, w.county_fips, c.county_name,
+       {", ".join("w." + c.lower() for c in codes)}, w.geo_id, w.state, w.county,
+       w.county_subdivision
+FROM w LEFT JOIN c USING (year, state_fips, county_fips)
+UNION ALL
+SELECT e.year, e.state_fips, c.state_name, e.county_fips, c.county_name,
+       {", ".join("NULL" for _ in codes)}, NULL, NULL, NULL, NULL
+FROM e LEFT JOIN c USING (year, state_fips, county_fips)
+"""
+
+
+SURVEY_FROM_LANDING_SQL = _from_landing_sql()
+
+
 def _validate_sql() -> str:
     bad = " OR ".join(
         f"NOT ({c} IS NULL OR regexp_full_match({c}, '\\s*') OR trim({c}) = 'NA' "

@@ -46,7 +46,7 @@ WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (
            WHERE rn = 1),
      r AS (SELECT year, state_fips, county_fips, geo_for, error,
                   CASE WHEN {_GOOD} THEN json_array_length(body) END AS size FROM f),
-     l AS (SELECT DISTINCT year, state_fips, unnest(CAST(body AS JSON[])) ->> 'county' AS county
+     l AS (SELECT DISTINCT year, state_fips, unnest(CASE WHEN {_GOOD} THEN CAST(body AS JSON[]) END) ->> 'county' AS county
            FROM api_responses
            WHERE geo_for = 'county:*' AND error IS NULL AND {_GOOD}),
      s AS (SELECT year, state_fips,
