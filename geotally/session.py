@@ -49,8 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     without that setting gets a fresh private folder (there the machine-local
     disk *is* the whole cluster); any other session must name a shared folder.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured.rstrip("/") + "/rdd")
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
