@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.values import TOTAL_TYPE, sum_total, typed_value
-from geotally.operators.columns import spread
+from geotally.operators.columns import spread, variable_columns
 from geotally.operators.geography import check_variables
 from geotally.operators.ranking import top_k_per_group
 
@@ -170,10 +170,10 @@ def aggregate_margin_of_error(extract: DataFrame) -> DataFrame:
     squared margins.  Negative margins are published sentinels for 'not
     computable'; they are left out of the root and counted instead.
     """
-    lower = {c.lower(): c for c in extract.columns}
-    pairs = [(c, lower[c.lower()[:-1] + "m"]) for c in extract.columns
-             if c.lower().endswith("e") and c.lower()[:-1] + "m" in lower
-             and c.lower() not in ("state", "state_name", "county_name")]
+    cols = variable_columns(extract)
+    lower = {c.lower(): c for c in cols}
+    pairs = [(c, lower[c.lower()[:-1] + "m"]) for c in cols
+             if c.lower().endswith("e") and c.lower()[:-1] + "m" in lower]
     # Melt (estimate, margin) pairs in the scan pipeline, type them once,
     # then aggregate per (year, state, variable).
     items = F.array(*[F.struct(F.lit(e).alias("variable"), F.col(e).alias("e"),
