@@ -57,19 +57,30 @@ def scan_yearbook_csv(spark: SparkSession, path: str | Sequence[str],
 
     Sections of a crosstab depend on row order, which a distributed read does
     not keep by itself.  Each file becomes one report: ``report_id`` is a
-    hash of its path and ``line_no`` its rank by position (split start, then
-    row position within the split), which holds however the file is split.
+    hash of its path and ``line_no`` the row's position in the file.  A split
+    of a file is read in order by one task, so a row's position is the rows
+    of the file's earlier splits plus its position within its own split.
+    Split sizes come from one aggregation and a running sum over the split
+    summaries (a few rows per file), so no task ever holds a whole file.
     """
     raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("inferSchema", "false").csv(path))
-    raw = raw.select("*", F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_pos"))
+           .option("inferSchema", "false")
+           .option("nullValue", NULL_MARK).option("emptyValue", "")
+           .csv(path))
+    rows = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                      F.col("_metadata.file_block_start").alias("_block"),
+                      F.monotonically_increasing_id().alias("_pos"))
+    splits = rows.groupBy("_file", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     from pyspark.sql import Window
-    w = Window.partitionBy("_file").orderBy("_block", "_pos")
-    return (raw.withColumn("line_no", F.row_number().over(w).cast("int"))
+    before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.withColumn("_offset", F.coalesce(before, F.lit(0))).drop("_n")
+    line = F.col("_offset") + (F.col("_pos") - F.col("_first")) + 1
+    return (rows.join(splits, ["_file", "_block"])
+            .withColumn("line_no", line.cast("int"))
             .withColumn(report_id_col, F.xxhash64("_file"))
-            .drop("_block", "_pos"))
+            .drop("_block", "_pos", "_first", "_offset"))
 
 
 def scan_extract_typed(spark: SparkSession, path: str | Sequence[str],
