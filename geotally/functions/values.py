@@ -80,12 +80,13 @@ def persons(c: str | Column) -> Column:
     """Persons in a yearbook cell as bigint.
 
     Trimmed text: '-' is 0; digits with comma thousands separators give that
-    number; null, blank, 'D' or any other text gives null.
+    number (null if it does not fit a bigint); null, blank, 'D' or any other
+    text gives null.
     """
     t = F.trim(_col(c))
     return (F.when(t == "-", F.lit(0).cast("bigint"))
             .when(t.rlike(COUNT_PATTERN),
-                  F.regexp_replace(t, ",", "").cast("bigint")))
+                  F.regexp_replace(t, ",", "").try_cast("bigint")))
 
 
 def json_array_size(body: str | Column) -> Column:

@@ -44,9 +44,9 @@ def test_is_number(spark):
 
 def test_yearbook_persons(spark):
     df = spark.createDataFrame([("1,234",), (" 80 ",), ("-",), ("D",), ("",), (None,),
-                                ("12,34",)], "c string")
+                                ("12,34",), ("99,999,999,999,999,999,999",)], "c string")
     got = [r[0] for r in df.select(persons("c")).collect()]
-    assert got == [1234, 80, 0, None, None, None, None]
+    assert got == [1234, 80, 0, None, None, None, None, None]
 
 
 def test_typed_value_stays_in_codegen(spark):
