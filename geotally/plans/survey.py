@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from geotally.operators import geography, indicators
-from geotally.plans.sqlparts import ratio, total, typed
+from geotally.plans.sqlparts import EXTRACT_A_ESTIMATES, ratio, total, typed
 from geotally.sources.tables import read_table
 
 SURVEY = "extract_b"
@@ -201,7 +201,6 @@ RACE_ITERATION_TOTALS_SQL = " UNION ALL ".join(
 
 
 def _moe_sql() -> str:
-    from geotally.plans.sqlparts import EXTRACT_A_ESTIMATES
     parts = []
     for e in EXTRACT_A_ESTIMATES:
         m = e[:-1] + "m"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotally.functions.values import FIPS_WIDTHS, fips_normal, typed_value
@@ -72,7 +72,6 @@ def scan_yearbook_csv(spark: SparkSession, path: str | Sequence[str],
                       F.monotonically_increasing_id().alias("_pos"))
     splits = rows.groupBy("_file", "_block").agg(
         F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
     before = F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")
                               .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_offset", F.coalesce(before, F.lit(0))).drop("_n")
