@@ -48,3 +48,34 @@ def test_validation_reasons_in_order(spark):
         spark.createDataFrame(rows, cols), states).collect()]
     assert out == [None, "placeholder", "unknown_state", "unknown_state", "bad_year",
                    "bad_value", None]
+
+
+def test_coverage_flags(spark):
+    raw = spark.createDataFrame(ROWS, CAT)
+    a = spark.createDataFrame([(2020, "1")], "year int, B05001_001E string")
+    b = spark.createDataFrame([(2020, "1")], "year int, b05001_001e string")
+    out = {r["variable"]: tuple(r)[1:] for r in
+           catalog.catalog_coverage_check(raw, {"extract_a": a, "extract_b": b}).collect()}
+    assert out["B05001_001E"] == (True, True, False, True)
+    assert out["b05001_001e"] == (False, False, True, False)
+    assert out["X1"] == (True, False, False, False)
+
+
+def test_requested_codes(spark):
+    raw = spark.createDataFrame(ROWS, CAT)
+    # Invented landings: request 2 failed, request 1 landed twice (a copy).
+    responses = spark.createDataFrame(
+        [(1, ["NAME", "B05001_001E"], None), (1, ["NAME", "B05001_001E"], None),
+         (2, ["B05001_001E", "b05001_002e"], "HTTP 503")],
+        "request_id bigint, fields array<string>, error string")
+    out = {r["variable"]: tuple(r)[1:] for r in
+           catalog.validate_variable_codes(responses, raw).collect()}
+    assert out == {"B05001_001E": (True, True, 2, 1), "b05001_002e": (False, False, 1, 1)}
+
+
+def test_labeled_totals_match_case_insensitively(spark):
+    raw = spark.createDataFrame(ROWS, CAT)
+    survey = spark.createDataFrame([(2020, "Alder", "1.0"), (2020, "Alder", "NA")],
+                                   "year int, state_name string, b05001_001e string")
+    r = catalog.labeled_totals(survey, raw, ["b05001_001e"]).first()
+    assert (r["label"], str(r["total"])) == ("Citizenship", "1.0000")
