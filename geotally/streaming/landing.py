@@ -57,13 +57,15 @@ def stream_folder(spark: SparkSession, job: str, source: str, out: str | None =
     return f"{checkpoint_root(spark)}/streams/{job}/{key}"
 
 
-def _run(result: DataFrame, folder: str, table: str, until_done: bool) -> StreamingQuery:
+def _run(result: DataFrame, folder: str, table: str, until_done: bool,
+         shape=None) -> StreamingQuery:
+    """Start ``result`` in complete mode, publishing ``shape(batch)`` per batch."""
     target = f"{folder}/{table}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete output: the batch is the whole result; rewriting it is
         # idempotent when Spark replays a batch after a failure.
-        batch.write.mode("overwrite").parquet(target)
+        (shape(batch) if shape else batch).write.mode("overwrite").parquet(target)
 
     writer = (result.writeStream.outputMode("complete")
               .option("checkpointLocation", f"{folder}/checkpoint")
@@ -197,17 +199,8 @@ def run_completion(spark: SparkSession, source: str, out: str | None = None,
     """
     folder = stream_folder(spark, "harvest_completion_stream", source, out)
     stream = read_landing_stream(spark, source, max_files_per_trigger)
-    target = f"{folder}/status"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        completion_status(batch).write.mode("overwrite").parquet(target)
-
-    writer = (completion_entries(stream).writeStream.outputMode("complete")
-              .option("checkpointLocation", f"{folder}/checkpoint")
-              .foreachBatch(publish))
-    writer = writer.trigger(availableNow=True) if until_done else writer.trigger(
-        processingTime="1 minute")
-    query = writer.start()
+    query = _run(completion_entries(stream), folder, "status", until_done,
+                 shape=completion_status)
     if until_done:
         query.awaitTermination()
     return _published(spark, folder, "status", STATUS_SCHEMA)
