@@ -22,8 +22,9 @@ def test_flagship_scan_is_narrow_and_filtered(spark, medium):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "EqualTo(year,2022)" in plan and "StringContains(county_name,County)" in plan
-    read = plan[plan.index("ReadSchema"):].split("\n")[0]
-    assert read.count(":") == 5  # year, state_name, county_name and two variables
+    read = plan[plan.index("ReadSchema: struct<") + len("ReadSchema: struct<"):]
+    fields = [f.split(":")[0] for f in read[:read.index(">")].split(",")]
+    assert fields == ["year", "state_name", "county_name", "b05001_001e", "b05001_006e"]
 
 
 @pytest.mark.parametrize("name", sorted(set(jobs()) - PYTHON_JOBS - SIDE_EFFECT_JOBS))
