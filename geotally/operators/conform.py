@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.functions.values import FIPS_WIDTHS, fips_normal, typed_value
-from geotally.operators.columns import variable_columns
+from geotally.operators.columns import spread, variable_columns
 from geotally.sources.tables import HARVEST_KEYS, SURVEY_KEYS
 
 
@@ -164,3 +164,62 @@ def survey_unpivot_long(extract: DataFrame) -> DataFrame:
             .withColumn("estimate", typed_value("estimate"))
             .withColumn("margin", typed_value("margin")))
     return long.where(F.col("estimate").isNotNull() | F.col("margin").isNotNull())
+
+
+SUBDIVISION_KEY = ["year", "state_fips", "county_fips", "county_subdivision"]
+
+
+def _one_row_per_key(df: DataFrame, variables: Sequence[str], tag: str) -> DataFrame:
+    """Per subdivision key (FIPS normal form): its least and greatest row.
+
+    The key is clear on this side when both are the same row (null fields
+    compare equal), i.e. all its rows are copies; plain min/max aggregates
+    combine map-side, so copies never pile up in one task.
+    """
+    keyed = spread(df.where(F.col("county_subdivision").isNotNull())).select(
+        *normal_keys(df, SUBDIVISION_KEY), F.struct(*variables).alias("_row"))
+    out = keyed.groupBy(*SUBDIVISION_KEY).agg(F.min("_row").alias("_lo"),
+                                               F.max("_row").alias("_hi"))
+    return out.select(*SUBDIVISION_KEY, F.col("_lo").eqNullSafe(F.col("_hi")).alias(f"_{tag}_clear"),
+                      F.col("_lo").alias(f"_{tag}"))
+
+
+def compare_harvests(landed: DataFrame, extract: DataFrame, variables: Sequence[str],
+                     years: Sequence[int] | None = None) -> DataFrame:
+    """Per (year, state, variable): how the two harvests' subdivisions compare.
+
+    Keys are (year, state_fips, county_fips, county_subdivision) in FIPS
+    normal form; only ``years`` (default: those present in ``landed``) are
+    compared, as a filter pushed into the extract's scan.  A key is
+    ambiguous on a side that holds several distinct rows for it.  For keys
+    on both sides and clear on both, a variable is ``equal`` when the typed
+    values agree (two nulls agree) and ``different`` otherwise.  Keys on one
+    side only are counted per (year, state) and repeated on each variable's
+    row.
+    """
+    variables = list(variables)
+    if years is None:
+        years = sorted(r[0] for r in landed.select("year").distinct().collect())
+    a = _one_row_per_key(landed.where(F.col("year").isin(*years)), variables, "l")
+    b = _one_row_per_key(extract.where(F.col("year").isin(*years)), variables, "e")
+    both = a.join(b, SUBDIVISION_KEY, "full_outer")
+    in_l, in_e = F.col("_l_clear").isNotNull(), F.col("_e_clear").isNotNull()
+    clear = F.col("_l_clear") & F.col("_e_clear")
+    pairs = F.array(*[F.struct(F.lit(v).alias("variable"),
+                               typed_value(F.col("_l")[v]).alias("a"),
+                               typed_value(F.col("_e")[v]).alias("b")) for v in variables])
+    cells = both.select("year", "state_fips", in_l.alias("in_l"), in_e.alias("in_e"),
+                        F.coalesce(clear, F.lit(False)).alias("clear"), F.inline(pairs))
+
+    def n(cond):
+        return F.count(F.when(cond, 1)).cast("bigint")
+
+    same = F.col("a").eqNullSafe(F.col("b"))
+    on_both = F.col("in_l") & F.col("in_e")
+    return cells.groupBy("year", "state_fips", "variable").agg(
+        n(on_both).alias("subdivisions_both"),
+        n(on_both & F.col("clear") & same).alias("equal"),
+        n(on_both & F.col("clear") & ~same).alias("different"),
+        n(on_both & ~F.col("clear")).alias("ambiguous"),
+        n(F.col("in_l") & ~F.col("in_e")).alias("landed_only"),
+        n(F.col("in_e") & ~F.col("in_l")).alias("extract_only"))

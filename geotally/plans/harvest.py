@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.operators import harvest, quality
+from geotally.operators import conform, harvest, quality
 from geotally.operators.columns import estimate_columns
 from geotally.outputs import run_folder
-from geotally.plans.sqlparts import EXTRACT_B_ESTIMATES, fips
+from geotally.plans.sqlparts import EXTRACT_B_ESTIMATES, fips, typed
 from geotally.sources.tables import read_table
 
 LANDING = "api_responses"
@@ -75,6 +75,19 @@ def survey_from_landing(spark: SparkSession, folder: str) -> DataFrame:
                                     keep_empty=True)
 
 
+def landed_vs_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The re-harvest (rebuilt from landed answers) against the current extract,
+    per year, state and variable."""
+    extract = read_table(spark, folder, "extract_b")
+    variables = estimate_columns(extract)
+    landed = survey_from_landing(spark, folder)
+    # The re-harvest's years, read from one column of the landing table.
+    years = sorted(r[0] for r in _landing(spark, folder)
+                   .where(F.col("geo_for").startswith(harvest.SUBDIVISIONS))
+                   .select("year").distinct().collect())
+    return conform.compare_harvests(landed, extract, variables, years)
+
+
 def survey_validate_quarantine(spark: SparkSession, folder: str,
                                out: str | None = None) -> DataFrame:
     """Validate every survey row; valid rows and quarantined rows go to two tables.
@@ -231,6 +244,45 @@ FROM e LEFT JOIN c USING (year, state_fips, county_fips)
 SURVEY_FROM_LANDING_SQL = _from_landing_sql()
 
 
+def _landed_vs_extract_sql() -> str:
+    vs = EXTRACT_B_ESTIMATES
+    keys = (f"year, {fips('state_fips', 2)} AS state_fips, {fips('county_fips', 3)} AS county_fips, "
+            f"{fips('county_subdivision', 5)} AS county_subdivision")
+    years = ("(SELECT DISTINCT year FROM api_responses "
+             "WHERE starts_with(geo_for, 'county subdivision:'))")
+
+    def side(source: str) -> str:
+        return (f"SELECT year, state_fips, county_fips, county_subdivision, "
+                f"count(DISTINCT ({', '.join(vs)})) = 1 AS clear, "
+                + ", ".join(f"any_value({v}) AS {v}" for v in vs)
+                + f" FROM (SELECT {keys}, {', '.join(vs)} FROM {source} "
+                  f"WHERE county_subdivision IS NOT NULL AND year IN {years}) GROUP BY ALL")
+
+    melted = " UNION ALL ".join(
+        f"SELECT coalesce(l.year, e.year) AS year, coalesce(l.state_fips, e.state_fips) AS state_fips, "
+        f"'{v}' AS variable, l.clear IS NOT NULL AS in_l, e.clear IS NOT NULL AS in_e, "
+        f"coalesce(l.clear AND e.clear, false) AS clear, {typed('l.' + v)} AS a, "
+        f"{typed('e.' + v)} AS b FROM l FULL OUTER JOIN e "
+        f"USING (year, state_fips, county_fips, county_subdivision)" for v in vs)
+    return f"""
+WITH landed AS ({SURVEY_FROM_LANDING_SQL}),
+     l AS ({side('landed')}),
+     e AS ({side('extract_b')}),
+     m AS ({melted})
+SELECT year, state_fips, variable,
+       count(*) FILTER (WHERE in_l AND in_e) AS subdivisions_both,
+       count(*) FILTER (WHERE in_l AND in_e AND clear AND a IS NOT DISTINCT FROM b) AS equal,
+       count(*) FILTER (WHERE in_l AND in_e AND clear AND a IS DISTINCT FROM b) AS different,
+       count(*) FILTER (WHERE in_l AND in_e AND NOT clear) AS ambiguous,
+       count(*) FILTER (WHERE in_l AND NOT in_e) AS landed_only,
+       count(*) FILTER (WHERE in_e AND NOT in_l) AS extract_only
+FROM m GROUP BY year, state_fips, variable
+"""
+
+
+LANDED_VS_EXTRACT_SQL = _landed_vs_extract_sql()
+
+
 def _validate_sql() -> str:
     bad = " OR ".join(
         f"NOT ({c} IS NULL OR regexp_full_match({c}, '\\s*') OR trim({c}) = 'NA' "
