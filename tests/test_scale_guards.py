@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from geotally.operators.columns import spread
-from geotally.operators.profiling import bounded_broadcast
+from geotally.operators.joins import bounded_broadcast
 
 
 def _plan(df) -> str:
