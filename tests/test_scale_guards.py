@@ -30,3 +30,15 @@ def test_bounded_broadcast_checks_the_count(spark):
         assert small.count() == large.count() == 500
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_once_per_id_keeps_one_row_per_id(spark):
+    from geotally.operators.joins import once_per_id
+    # Invented rows: id 2 landed three times (identical copies).
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (2, "b")]
+    df = spark.createDataFrame(rows, "id bigint, body string")
+    for bound in (10, 0):
+        out = sorted(tuple(r) for r in once_per_id(df, "id", bound).collect())
+        assert out == [(1, "a"), (2, "b"), (3, "c")]
+    unique = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, body string")
+    assert once_per_id(unique, "id") is unique
