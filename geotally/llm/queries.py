@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import exactdedup, quality, sharding, simhash
+from geotally.llm import exactdedup, quality, sharding, simhash, tokenfiles, toxicity
+from geotally.outputs import run_folder
 from geotally.sources.tables import read_table
 
 #: Documents that score lower are rejected.
 QUALITY_THRESHOLD = 0.3
+#: Documents that score as much are toxic.
+TOXICITY_THRESHOLD = 0.5
 #: Shards of equal weight.
 SHARD_WEIGHTS = (1.0,) * 24
 
@@ -37,3 +42,24 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its shard, its slot there, and its shard after growth."""
     return sharding.assign_shards(read_table(spark, folder, "documents"), SHARD_WEIGHTS)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its toxicity score and the decision it leads to."""
+    docs = read_table(spark, folder, "documents")
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, folder, "labels"))
+    return docs.select(
+        "doc_id", quality.held_out_fold("doc_id").alias("held_out"),
+        toxicity.toxicity_score(lexicon).alias("score")).withColumn(
+            "predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def token_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write the token ids of all documents and read every document back.
+
+    ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR by default.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = f"{run_folder(spark, 'token_files')}/tokens"
+    tokenfiles.write_token_files(read_table(spark, folder, "documents"), path, vocabulary)
+    return tokenfiles.read_documents(spark, path).withColumnRenamed("id", "doc_id")
