@@ -17,9 +17,9 @@ empty table gives a file without rows.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,45 +35,89 @@ RANK_BLOCK = 512
 #: A segment is closed at the first document end after so many tokens.
 SEGMENT_TOKENS = 1_000_000
 #: Encoded words that a worker remembers.
-MEMORY = 500_000
+MEMORY = 1_000_000
 
 LEVEL = "struct<codes: binary, more: binary, ranks: binary>"
 SEGMENT = f"part int, segment int, ids array<long>, lengths array<long>, levels array<{LEVEL}>"
 
-#: White space that the fast path below does not split at.
-_ODD_SPACE = re.compile(r"  |\n | \n|[^\S \n]|[\x1c-\x1f]")
+#: Spacing that texts encoded from memory may not have: anything but single spaces,
+#: single line ends and empty lines between words.
+_ODD_SPACING = ["  ", "\n ", " \n", "\n\n\n", *(c for c in map(chr, range(0x3001))
+                                             if c.isspace() and c not in " \n")]
+#: Characters encoded at a time.
+SLICE = 4_000_000
 
 
-class WordMemory(dict):
-    """Token bytes of words, encoded when first asked for."""
+class WordMemory:
+    """Encodes whole texts, remembering the ids of words.
+
+    The tokenizer never joins a character with a space or line end after it, so a
+    text with plain spacing has the ids of its words in turn, each with the space or
+    line end before it.  Other texts are encoded in one piece.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts = {mark: np.zeros(max(vocabulary.values()) + 1, bool) for mark in " \n"}
+        for token, number in vocabulary.items():
+            self.starts[" "][number] = token.startswith("\u0120")  # how a space is written
+        self.starts["\n"][self._ids("\n")] = True
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found[0].ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words in two joined texts, cut where a space or line end begins."""
+        if len(self.known) + len(words) > MEMORY:
+            self.known = {}
+        self.known |= {"": self._ids(" ").tobytes(), "\n": self._ids("\n").tobytes()}
+        # A full stop or comma after a letter is a token of its own.
+        stopped = [w for w in words if w[-1:] in {".", ","} and w[-2:-1].isalnum()]
+        words = words.difference(stopped).union(w[:-1] for w in stopped) - self.known.keys()
+        lines = [w for w in words if w[0] == "\n"]
+        plain = [w for w in words if w[0] != "\n"]
+        for mark, new, text in (("\n", lines, "".join(lines)), (" ", plain, " " + " ".join(plain))):
+            if new:
+                ids = self._ids(text)
+                cuts = [*(4 * np.flatnonzero(self.starts[mark][ids])).tolist(), 4 * len(ids)]
+                data = ids.tobytes()
+                self.known.update(zip(new, map(data.__getitem__, map(slice, cuts, cuts[1:])),
+                                      strict=True))
+        ends = {mark: self._ids(mark).tobytes() for mark in ".,"}
+        self.known.update([(w, self.known[w[:-1]] + ends[w[-1]]) for w in stopped])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian 32-bit integers."""
+        split = [None if text.endswith("\n\n") or any(map(f"\n{text}".__contains__, _ODD_SPACING))
+                 else f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
+        words = set().union(*filter(None, split))
+        if new := words - self.known.keys():
+            self._learn(new)
+            if len(words) - len(new) and not words <= self.known.keys():  # memory was emptied
+                self._learn(words)
+        find = self.known.__getitem__
+        # The line end put before each text is cut off again.
+        return [self._ids(text).tobytes() if parts is None else b"".join(map(find, parts))[4:]
+                for text, parts in zip(texts, split, strict=True)]
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        if len(self) >= MEMORY:
-            self.clear()
-        self[word] = found = np.array(ids, "<u4").tobytes()
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a whole text as little-endian 32-bit integers.
 
-        The tokenizer never joins a character with a single space after it, so
-        texts with plain spacing are encoded word by word from memory.
-        """
-        if not text:
-            return b""
-        if _ODD_SPACE.search(text):
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
-        first, *rest = text.split(" ")
-        return (self[first] if first else b"") + b"".join(map(self.__getitem__, [" " + w for w in rest]))
+_memories: dict[str, WordMemory] = {}
 
 
-_memories: dict[str, WordMemory] = {}
+def _slices(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts in runs of bounded size."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= SLICE:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 def pack(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -139,9 +183,10 @@ def _segments(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 "lengths": [len(h) // 4 for h in held], "levels": pack(tokens)}], schema)
 
         for batch in batches:
-            for key, text in zip(batch.column("id"), batch.column("text"), strict=True):
-                ids.append(key.as_py())
-                held.append(encode(text.as_py()) + end)
+            encoded = chain.from_iterable(map(encode, _slices(batch.column("text"))))
+            for key, tokens in zip(batch.column("id").to_pylist(), encoded, strict=True):
+                ids.append(key)
+                held.append(tokens + end)
                 size += len(held[-1])
                 if size >= 4 * SEGMENT_TOKENS:
                     yield closed()
