@@ -75,11 +75,8 @@ class WordMemory:
         if len(self.known) + len(words) > MEMORY:
             self.known = {}
         self.known |= {"": self._ids(" ").tobytes(), "\n": self._ids("\n").tobytes()}
-        # A full stop or comma after a letter is a token of its own.
-        stopped = [w for w in words if w[-1:] in {".", ","} and w[-2:-1].isalnum()]
-        words = words.difference(stopped).union(w[:-1] for w in stopped) - self.known.keys()
-        lines = [w for w in words if w[0] == "\n"]
-        plain = [w for w in words if w[0] != "\n"]
+        lines = [w for w in words if w[:1] == "\n" and w != "\n"]
+        plain = [w for w in words if w and w[0] != "\n"]
         for mark, new, text in (("\n", lines, "".join(lines)), (" ", plain, " " + " ".join(plain))):
             if new:
                 ids = self._ids(text)
@@ -87,8 +84,6 @@ class WordMemory:
                 data = ids.tobytes()
                 self.known.update(zip(new, map(data.__getitem__, map(slice, cuts, cuts[1:])),
                                       strict=True))
-        ends = {mark: self._ids(mark).tobytes() for mark in ".,"}
-        self.known.update([(w, self.known[w[:-1]] + ends[w[-1]]) for w in stopped])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
