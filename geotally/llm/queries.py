@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotally.llm import exactdedup, quality, sharding, simhash, tokenfiles, toxicity
+from geotally.llm import (decontamination, exactdedup, linededup, quality, sentencepieces, sharding,
+                          simhash, surrogates, tokenfiles, toxicity)
 from geotally.outputs import run_folder
 from geotally.sources.tables import read_table
 
@@ -63,3 +64,32 @@ def token_documents(spark: SparkSession, folder: str, tokenizers: str | None = N
     path = f"{run_folder(spark, 'token_files')}/tokens"
     tokenfiles.write_token_files(read_table(spark, folder, "documents"), path, vocabulary)
     return tokenfiles.read_documents(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def personal_data_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with personal data and secrets replaced.
+
+    ``key`` is the secret that surrogates are drawn with, SURROGATE_KEY by default.
+    """
+    return surrogates.replace_personal_data(
+        read_table(spark, folder, "documents"), key or os.environ.get("SURROGATE_KEY", "geotally"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with that item."""
+    return decontamination.find_leaks(read_table(spark, folder, "documents"),
+                                      read_table(spark, folder, "benchmark"))
+
+
+def boilerplate_free(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that many sources share."""
+    return linededup.drop_boilerplate(read_table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as piece ids, and whether they decode to its exact text.
+
+    ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR by default.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return sentencepieces.encoded(read_table(spark, folder, "documents"), model)

@@ -34,8 +34,8 @@ from geotally.llm.shared import text_of
 RANK_BLOCK = 512
 #: A segment is closed at the first document end after so many tokens.
 SEGMENT_TOKENS = 1_000_000
-#: Encoded words that a worker remembers.
-MEMORY = 1_000_000
+#: Encoded words in a worker's memory; when it is full, those not met again are given up.
+MEMORY = 600_000
 
 LEVEL = "struct<codes: binary, more: binary, ranks: binary>"
 SEGMENT = f"part int, segment int, ids array<long>, lengths array<long>, levels array<{LEVEL}>"
@@ -65,6 +65,7 @@ class WordMemory:
             self.starts[" "][number] = token.startswith("\u0120")  # how a space is written
         self.starts["\n"][self._ids("\n")] = True
         self.known: dict[str, bytes] = {}
+        self.aged: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -73,7 +74,10 @@ class WordMemory:
     def _learn(self, words: set[str]) -> None:
         """Encode new words in two joined texts, cut where a space or line end begins."""
         if len(self.known) + len(words) > MEMORY:
-            self.known = {}
+            self.known, self.aged = {}, self.known
+        again = words & self.aged.keys()
+        self.known.update(zip(again, map(self.aged.__getitem__, again), strict=True))
+        words = words - again
         self.known |= {"": self._ids(" ").tobytes(), "\n": self._ids("\n").tobytes()}
         lines = [w for w in words if w[:1] == "\n" and w != "\n"]
         plain = [w for w in words if w and w[0] != "\n"]
@@ -92,8 +96,7 @@ class WordMemory:
         words = set().union(*filter(None, split))
         if new := words - self.known.keys():
             self._learn(new)
-            if len(words) - len(new) and not words <= self.known.keys():  # memory was emptied
-                self._learn(words)
+            self._learn(words - self.known.keys())  # what the memory gave up for them
         find = self.known.__getitem__
         # The line end put before each text is cut off again.
         return [self._ids(text).tobytes() if parts is None else b"".join(map(find, parts))[4:]
@@ -230,14 +233,17 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ends = np.cumsum(sizes)
                 sums = [zlib.crc32(tokens[4 * (e - n):4 * e])
                         for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
+                same = np.ones(len(sizes), np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["ids"], pa.int64()), pa.array(row["start"] + ends - sizes),
-                     pa.array(sizes), pa.array(sums, pa.int64())],
-                    ["id", "start", "n_tokens", "ids_crc32"])
-
-    return (spark.read.parquet(path).join(segment_starts(spark, path), ["part", "segment"])
-            .select("ids", "lengths", "levels", "start")
-            .mapInArrow(run, "id long, start long, n_tokens long, ids_crc32 long"))
+                    [pa.array(row["part"] * same), pa.array(row["segment"] * same),
+                     pa.array(row["ids"], pa.int64()), pa.array(ends - sizes), pa.array(sizes),
+                     pa.array(sums, pa.int64())],
+                    ["part", "segment", "id", "inside", "n_tokens", "ids_crc32"])
+
+    found = spark.read.parquet(path).mapInArrow(
+        run, "part int, segment int, id long, inside long, n_tokens long, ids_crc32 long")
+    return found.join(segment_starts(spark, path), ["part", "segment"]).select(
+        "id", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def read_tokens(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
