@@ -31,7 +31,7 @@ MARKER = "▁"
 BYTE_PENALTY = 10.0
 #: Places tried from the first hole of the trie before later searches start further on.
 HOLES = 16
-#: Encoded words in a worker's memory.
+#: Encoded words in a worker's memory; when it is full, those not met again are given up.
 MEMORY = 500_000
 
 _WORDS = re.compile(r" *[^ ]+| +")
@@ -112,31 +112,44 @@ class PieceModel:
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
         self.trie = DoubleArrayTrie({self.text[i]: i for i in plain})
+        # As lists, padded so that any byte can be looked up from any state.
+        self.base, self.value = self.trie.base.tolist(), self.trie.value.tolist()
+        self.check = self.trie.check.tolist() + [-1] * 257
+        self.log = [self.score.get(i, 0.0) for i in self.value]
         self.spelled = min(self.score.values()) - BYTE_PENALTY
         self.known: dict[str, bytes] = {}
+        self.aged: dict[str, bytes] = {}
 
     def best_pieces(self, word: str) -> list[int]:
         """The most likely pieces of a word with its leading spaces."""
         data = word.encode("utf-8", "surrogatepass")
-        best = [(-math.inf, 0, -1)] * (len(data) + 1)
-        best[0] = (0.0, 0, -1)
-        for start in range(len(data)):
-            total = best[start][0]
+        size = len(data)
+        score, came, piece = [-math.inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
+        score[0] = 0.0
+        base, check, value, log = self.base, self.check, self.value, self.log
+        for start in range(size):
+            total = score[start]
             if total == -math.inf:
                 continue
-            for end, piece in self.trie.matches(data, start):
-                if (score := total + self.score[piece]) > best[end][0]:
-                    best[end] = (score, start, piece)
+            state, end = 0, start
+            for byte in data[start:]:  # as DoubleArrayTrie.matches, without a call per entry
+                to = base[state] + byte + 1
+                if check[to] != state:
+                    break
+                state = to
+                end += 1
+                if value[state] >= 0 and total + log[state] > score[end]:
+                    score[end], came[end], piece[end] = total + log[state], start, value[state]
             end = start + 1
-            while end < len(data) and data[end] & 0xC0 == 0x80:
+            while end < size and data[end] & 0xC0 == 0x80:
                 end += 1
-            if total + self.spelled > best[end][0]:
-                best[end] = (total + self.spelled, start, -1)
+            if total + self.spelled > score[end]:
+                score[end], came[end], piece[end] = total + self.spelled, start, -1
         ids: list[int] = []
         end = len(data)
         while end:
-            _, start, piece = best[end]
-            ids += [piece] if piece >= 0 else [self.bytes[b] for b in reversed(data[start:end])]
+            start = came[end]
+            ids += [piece[end]] if piece[end] >= 0 else [self.bytes[b] for b in reversed(data[start:end])]
             end = start
         return ids[::-1]
 
@@ -144,13 +157,21 @@ class PieceModel:
         found = self.known.get(word)
         if found is None:
             if len(self.known) >= MEMORY:
-                self.known = {}
-            self.known[word] = found = np.array(self.best_pieces(word), np.int32).tobytes()
+                self.known, self.aged = {}, self.known
+            found = self.aged.get(word) or array("i", self.best_pieces(word)).tobytes()
+            self.known[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit integers."""
-        return b"".join(map(self._find, _WORDS.findall(" " + text))) if text else b""
+        if not text:
+            return b""
+        if "  " in text or "\0" in text or text[0] == " " or text[-1] == " ":
+            words = _WORDS.findall(" " + text)
+        else:  # the same words, faster
+            words = f" {text}".replace(" ", "\0 ").split("\0")[1:]
+        known = self.known.get
+        return b"".join([known(word) or self._find(word) for word in words])
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ids made by ``encode``."""
@@ -185,7 +206,9 @@ def decode_pieces(path: str, ids: Column) -> Column:
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
         model = load_model(path)
-        return pa.array([model.decode(x.values.to_pylist()) for x in lists], pa.string())
+        flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
+        return pa.array([model.decode(part.tolist()) for part in np.split(flat, ends)[:-1]],
+                        pa.string())
 
     return run(ids)
 
