@@ -76,11 +76,11 @@ def _run(result: DataFrame, folder: str, table: str, until_done: bool,
 
 
 def _published(spark: SparkSession, folder: str, table: str, schema: str) -> DataFrame:
-    target = f"{folder}/{table}"
-    try:
-        return spark.read.parquet(target)
-    except Exception:  # nothing landed yet: an empty result
-        return spark.createDataFrame([], schema)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{table}")
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return spark.read.parquet(str(target))
+    return spark.createDataFrame([], schema)  # nothing landed yet
 
 
 # ---------------------------------------------------------------------------
@@ -90,17 +90,16 @@ PROGRESS_SCHEMA = ("window_start timestamp, attempts bigint, failed bigint, empt
                    "records bigint")
 
 
-def landing_progress(stream: DataFrame, dedupe_horizon: str = "7 days") -> DataFrame:
+def landing_progress(stream: DataFrame) -> DataFrame:
     """Streaming aggregation: attempts, failures, empty answers and records per hour.
 
     Copies of a landing are identical rows, so they are dropped on
-    (request_id, landed_at); the watermark bounds that de-duplication state.
-    Landings are counted in the hour of ``landed_at`` however late they come
-    relative to their request.
+    (request_id, landed_at).  The state keeps that pair for every landing, without
+    a watermark: a landing counts in the hour of ``landed_at`` however late it
+    comes.
     """
     slim = (stream.select("request_id", "landed_at", "error",
                           json_array_size("body").alias("size"))
-            .withWatermark("landed_at", dedupe_horizon)
             .dropDuplicates(["request_id", "landed_at"]))
     agg = slim.groupBy(F.window("landed_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("attempts"),
