@@ -171,8 +171,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
     clean = texts.where(~F.coalesce(F.col("text").rlike(ANY), F.lit(False))).select(
         "id", "text", F.lit(0).alias("replaced"))
     found = texts.where(F.col("text").rlike(ANY)).withColumn("text_hash", F.xxhash64("text"))
-    values = found.select("id", "text_hash", F.posexplode(
-        F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value"))
+    values = stored(found.select("id", "text_hash", F.posexplode(
+        F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value")), "surrogates")
     table = surrogate_table(values.select("value"), key)
     swaps = (values.join(table, "value").groupBy("id", "text_hash")
              .agg(F.collect_set(F.struct("at", "surrogate")).alias("swaps")))
