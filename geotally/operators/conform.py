@@ -9,6 +9,7 @@ equi-join.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -39,19 +40,28 @@ def ensure_columns(df: DataFrame, columns: Sequence[str], fill: str | None = Non
 def rename_to_labels(df: DataFrame, labels: Mapping[str, str]) -> DataFrame:
     """Rename variable codes to readable labels.
 
-    Labels are table titles shared by many codes, so a label that would name
-    two columns gets its code appended: ``"<label> (<code>)"``.
+    A label that would name two columns (letter case aside), be it two codes or a
+    code and a column that keeps its name, gets its code appended: ``<label>_<code>``.
     """
-    taken: dict[str, int] = {}
-    for code in df.columns:
-        if code in labels:
-            taken[labels[code]] = taken.get(labels[code], 0) + 1
-    mapping = {}
-    for code in df.columns:
-        if code in labels:
-            label = labels[code]
-            mapping[code] = label if taken[label] == 1 else f"{label} ({code})"
-    return df.withColumnsRenamed(mapping)
+    uses = Counter(labels.get(c, c).lower() for c in df.columns)
+
+    def name(code: str) -> str:
+        label = labels.get(code, code)
+        return label if code not in labels or uses[label.lower()] == 1 else f"{label}_{code}"
+
+    return df.toDF(*map(name, df.columns))
+
+
+def subdivision_table(survey: DataFrame, labels: Mapping[str, str]) -> DataFrame:
+    """Every survey row with its place and chosen variables as labelled numbers.
+
+    ``labels`` maps variables to column names, in the order of the columns.
+    """
+    unknown = [v for v in labels if v not in variable_columns(survey)]
+    if unknown or not labels:
+        raise ValueError(f"unknown variables: {unknown}" if unknown else "no variables given")
+    return rename_to_labels(survey.select(
+        *HARVEST_KEYS, "county_subdivision", *[typed_value(v).alias(v) for v in labels]), labels)
 
 
 def union_extracts(parts: Sequence[DataFrame]) -> DataFrame:
@@ -176,7 +186,7 @@ def _one_row_per_key(df: DataFrame, variables: Sequence[str], tag: str) -> DataF
     compare equal), i.e. all its rows are copies; plain min/max aggregates
     combine map-side, so copies never pile up in one task.
     """
-    keyed = spread(df.where(F.col("county_subdivision").isNotNull())).select(
+    keyed = df.where(F.col("county_subdivision").isNotNull()).select(
         *normal_keys(df, SUBDIVISION_KEY), F.struct(*variables).alias("_row"))
     out = keyed.groupBy(*SUBDIVISION_KEY).agg(F.min("_row").alias("_lo"),
                                                F.max("_row").alias("_hi"))
@@ -201,7 +211,8 @@ def compare_harvests(landed: DataFrame, extract: DataFrame, variables: Sequence[
     if years is None:
         years = sorted(r[0] for r in landed.select("year").distinct().collect())
     a = _one_row_per_key(landed.where(F.col("year").isin(*years)), variables, "l")
-    b = _one_row_per_key(extract.where(F.col("year").isin(*years)), variables, "e")
+    cells = extract.where(F.col("year").isin(*years)).select(*SUBDIVISION_KEY, *variables)
+    b = _one_row_per_key(spread(cells), variables, "e")
     both = a.join(b, SUBDIVISION_KEY, "full_outer")
     in_l, in_e = F.col("_l_clear").isNotNull(), F.col("_e_clear").isNotNull()
     clear = F.col("_l_clear") & F.col("_e_clear")

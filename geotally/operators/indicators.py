@@ -9,12 +9,13 @@ aggregated result, whose size is bounded by geography, not by row count.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.functions.values import TOTAL_TYPE, sum_total, typed_value
+from geotally.functions.values import TOTAL_TYPE, fips_normal, sum_total, typed_value
 from geotally.operators.columns import spread, variable_columns
 from geotally.operators.geography import check_variables
 from geotally.operators.ranking import top_k_per_group
@@ -163,6 +164,65 @@ def race_iteration_totals(survey: DataFrame) -> DataFrame:
     return wide.select("year", "state_name", F.inline(groups))
 
 
+def county_change_significance(extract: DataFrame, estimate: str = "b05001_006e",
+                               from_year: int = 2017, to_year: int = 2022) -> DataFrame:
+    """Each county's change of ``estimate`` between two years against its margin of error.
+
+    A change is significant when it exceeds the root of the sum of squared margins
+    of both years.  The years' multi-year samples should not overlap.  Null and
+    negative margins (published as 'not computable') are skipped; without a margin in
+    either year there is no verdict.  Counties without an estimate in either year
+    are left out.
+    """
+    if from_year == to_year:
+        raise ValueError("from_year and to_year must differ")
+    margin = estimate[:-1] + "m"
+    check_variables(extract, [estimate, margin])
+    rows = extract.where(F.col("year").isin(from_year, to_year)).select(
+        fips_normal("state_fips", 2).alias("state_fips"),
+        fips_normal("county_fips", 3).alias("county_fips"), "county_name",
+        (F.col("year") == to_year).alias("_new"), typed_value(estimate).alias("_value"),
+        typed_value(margin).alias("_margin"))
+    new = F.col("_new")
+    square = F.when(F.col("_margin") >= 0, F.pow(F.col("_margin").cast("double"), 2))
+    totals = rows.groupBy("state_fips", "county_fips").agg(
+        F.min(F.when(new, F.col("county_name"))).alias("county_name"),
+        F.sum(F.when(~new, F.col("_value"))).cast(TOTAL_TYPE).alias("estimate_from"),
+        F.sum(F.when(new, F.col("_value"))).cast(TOTAL_TYPE).alias("estimate_to"),
+        # The sum of both is null when either year has no margin.
+        F.sqrt(F.sum(F.when(~new, square)) + F.sum(F.when(new, square))).alias("change_margin"))
+    change = (F.col("estimate_to") - F.col("estimate_from")).cast(TOTAL_TYPE)
+    return totals.where(change.isNotNull()).select(
+        "state_fips", "county_fips", "county_name", "estimate_from", "estimate_to",
+        change.alias("change"), "change_margin",
+        (F.abs(change).cast("double") > F.col("change_margin")).alias("significant"))
+
+
+#: Figures that must equal the total population: the parts by citizenship and the
+#: totals of two other tables.
+TOTAL_CHECKS = {"parts": [f"b05001_00{i}e" for i in range(2, 7)],
+                "b05002": ["b05002_001e"], "b05003": ["b05003_001e"]}
+
+
+def survey_total_check(survey: DataFrame, total: str = "b05001_001e",
+                       checks: Mapping[str, Sequence[str]] = TOTAL_CHECKS) -> DataFrame:
+    """How often ``total`` disagrees with other figures for it, per year and state.
+
+    Each check names variables that should add up to ``total``.  A row is comparable
+    when all values involved are there and none is negative.
+    """
+    variables = check_variables(survey, [total, *dict.fromkeys(v for c in checks.values() for v in c)])
+    usable = [F.when(typed_value(v) >= 0, typed_value(v)).alias(v) for v in variables]
+    gaps = F.array(*[F.struct(F.lit(name).alias("check"), F.abs(
+        F.col(total) - reduce(Column.__add__, map(F.col, parts))).cast(TOTAL_TYPE).alias("gap"))
+        for name, parts in checks.items()])
+    return (survey.select("year", "state_name", *usable).select("year", "state_name", F.inline(gaps))
+            .groupBy("year", "state_name", "check").agg(
+                F.count("gap").alias("comparable"),
+                F.count(F.when(F.col("gap") != 0, 1)).alias("unequal"),
+                F.max("gap").alias("largest_gap")))
+
+
 def aggregate_margin_of_error(extract: DataFrame) -> DataFrame:
     """State totals of each estimate with the margin of error of the sum.
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.functions.values import COUNT_PATTERN, persons
+from geotally.functions.values import COUNT_PATTERN, TOTAL_TYPE, persons, sum_total
 from geotally.operators.ranking import top_k_per_group
 
 YEARS = tuple(range(2014, 2024))
@@ -127,6 +127,29 @@ def resident_count_batch(raw: DataFrame, places: Sequence[str],
     return out.withColumn("persons", persons("raw"))
 
 
+def grants_vs_noncitizens(raw: DataFrame, survey: DataFrame,
+                          years: Sequence[int] = tuple(range(YEARS[0], 2023)),
+                          variable: str = "b05001_006e") -> DataFrame:
+    """Each report's total of persons granted residence next to the non-citizens there.
+
+    A report's total is its first 'Total' row.  National reports are set against all
+    survey rows of the year, others against the state that their scope names.
+    """
+    granted = resident_count_batch(raw, ["Total"], years).select(
+        "report_id", "year", "scope", F.col("persons").alias("granted"))
+    # States are summed first, so each state's total counts towards the nation once.
+    state = F.col("state_name")
+    scopes = F.array(F.lit("National"), F.when(state != "National", state))
+    people = (survey.where(F.col("year").isin(*years)).groupBy("year", "state_name")
+              .agg(sum_total(variable).alias("total"))
+              .select("year", F.explode(scopes).alias("scope"), "total")
+              .groupBy("year", "scope").agg(F.sum("total").cast(TOTAL_TYPE).alias("noncitizens")))
+    rate = F.when(F.col("noncitizens") != 0,
+                  1000 * F.col("granted").cast("double") / F.col("noncitizens").cast("double"))
+    return granted.join(people, ["year", "scope"], "left").select(
+        "report_id", "year", "scope", "granted", "noncitizens", rate.alias("per_thousand"))
+
+
 def yearbook_compare_years(raw: DataFrame, places: Sequence[str],
                            years: Sequence[int] = (2017, 2023)) -> DataFrame:
     """Chosen places and the total side by side, one column per year."""
@@ -279,9 +302,13 @@ def yearbook_findings(raw: DataFrame) -> DataFrame:
 
 
 def yearbook_clean_tidy(raw: DataFrame) -> DataFrame:
-    """Tidy rows whose cell carries no finding (withheld or unparsable cells
-    go to the findings table instead); label findings do not hold a row back."""
+    """Tidy rows whose cell carries no finding, with clean labels.
+
+    Withheld and unparsable cells go to the findings table instead.  White space
+    around a label and a footnote number at its end are taken off.
+    """
     tidy = yearbook_tidy(raw)
     t = F.trim(F.col("raw"))
     ok = F.col("raw").isNull() | (t == "") | (t == "-") | t.rlike(COUNT_PATTERN)
-    return tidy.where(ok)
+    return tidy.where(ok).withColumn(
+        "place", F.regexp_replace("place", r"^\s+|\s*[0-9]*\s*$", ""))

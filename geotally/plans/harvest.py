@@ -71,8 +71,7 @@ def survey_from_landing(spark: SparkSession, folder: str) -> DataFrame:
     """
     landed = _landing(spark, folder)
     variables = estimate_columns(read_table(spark, folder, "extract_b"))
-    return harvest.landed_to_survey(landed, harvest.discover_counties(landed), variables,
-                                    keep_empty=True)
+    return harvest.landed_to_survey(landed, variables, keep_empty=True)
 
 
 def landed_vs_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,29 +214,30 @@ WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (
              PARTITION BY year, geo_in, geo_for, fields
              ORDER BY attempt DESC, landed_at DESC, request_id DESC) AS rn
            FROM api_responses WHERE starts_with(geo_for, 'county subdivision:')) WHERE rn = 1),
-     c AS ({DISCOVER_COUNTIES_SQL}),
-     o AS (SELECT year, state_fips, county_fips,
+     o AS (SELECT year, state_fips, county_fips, state_name, county_name,
                   unnest(CASE WHEN {_GOOD} THEN CAST(body AS JSON[]) END) AS o
            FROM f WHERE error IS NULL),
-     kv AS (SELECT year, state_fips, county_fips, o ->> 'GEO_ID' AS geo_id, o ->> 'state' AS state,
+     kv AS (SELECT year, state_fips, county_fips, state_name, county_name, o ->> 'GEO_ID' AS geo_id, o ->> 'state' AS state,
                    o ->> 'county' AS county, o ->> 'county subdivision' AS county_subdivision,
                    k, CASE json_type(o -> ('$."' || k || '"')) WHEN 'NULL' THEN NULL
                         WHEN 'VARCHAR' THEN o ->> ('$."' || k || '"')
                         ELSE CAST(o -> ('$."' || k || '"') AS VARCHAR) END AS v
             FROM (SELECT *, unnest(json_keys(o)) AS k FROM o)),
-     w AS (SELECT year, state_fips, county_fips, geo_id, state, county, county_subdivision, {pivot}
+     w AS (SELECT year, state_fips, county_fips, geo_id, state, county, county_subdivision,
+                  max(state_name) AS state_name, max(county_name) AS county_name, {pivot}
            FROM kv GROUP BY ALL),
-     e AS (SELECT year, state_fips, county_fips FROM f GROUP BY ALL
+     e AS (SELECT year, state_fips, county_fips, max(state_name) AS state_name,
+                  max(county_name) AS county_name FROM f GROUP BY ALL
            HAVING count(*) = count(*) FILTER (
              WHERE error IS NULL AND (CASE WHEN {_GOOD} THEN json_array_length(body) END) = 0))
-SELECT w.year, w.state_fips, c.state_name, w.county_fips, c.county_name,
+SELECT w.year, w.state_fips, w.state_name, w.county_fips, w.county_name,
        {", ".join("w." + c.lower() for c in codes)}, w.geo_id, w.state, w.county,
        w.county_subdivision
-FROM w LEFT JOIN c USING (year, state_fips, county_fips)
+FROM w
 UNION ALL
-SELECT e.year, e.state_fips, c.state_name, e.county_fips, c.county_name,
+SELECT e.year, e.state_fips, e.state_name, e.county_fips, e.county_name,
        {", ".join("NULL" for _ in codes)}, NULL, NULL, NULL, NULL
-FROM e LEFT JOIN c USING (year, state_fips, county_fips)
+FROM e
 """
 
 

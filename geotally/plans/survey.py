@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotally.operators import geography, indicators
-from geotally.plans.sqlparts import EXTRACT_A_ESTIMATES, ratio, total, typed
+from geotally.operators import conform, geography, indicators
+from geotally.plans.sqlparts import EXTRACT_A_ESTIMATES, fips, ratio, total, typed
 from geotally.sources.tables import read_table
 
 SURVEY = "extract_b"
@@ -99,6 +99,29 @@ def aggregate_margin_of_error(spark: SparkSession, folder: str) -> DataFrame:
     return indicators.aggregate_margin_of_error(read_table(spark, folder, "extract_a"))
 
 
+def county_change_significance(spark: SparkSession, folder: str, estimate: str = "b05001_006e",
+                               from_year: int = 2017, to_year: int = 2022) -> DataFrame:
+    """Which counties' change between two years is more than sampling noise."""
+    return indicators.county_change_significance(read_table(spark, folder, "extract_a"),
+                                                 estimate, from_year, to_year)
+
+
+def survey_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    """How often total population disagrees with its parts and with other tables."""
+    return indicators.survey_total_check(read_table(spark, folder, SURVEY))
+
+
+#: Columns of the subdivision table for analysts.
+SUBDIVISION_LABELS = {"b05001_001e": "total_population", "b05001_006e": "not_citizens",
+                      "b05002_013e": "foreign_born"}
+
+
+def subdivision_table_labeled(spark: SparkSession, folder: str,
+                              labels: Mapping[str, str] = SUBDIVISION_LABELS) -> DataFrame:
+    """Every subdivision row with chosen variables as numbers under readable names."""
+    return conform.subdivision_table(read_table(spark, folder, SURVEY), labels)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above, with their default parameters.
 
@@ -214,3 +237,45 @@ def _moe_sql() -> str:
 
 
 AGGREGATE_MARGIN_OF_ERROR_SQL = _moe_sql()
+
+_M6 = typed("b05001_006m")
+
+COUNTY_CHANGE_SIGNIFICANCE_SQL = f"""
+WITH t AS (
+  SELECT {fips('state_fips', 2)} AS state_fips, {fips('county_fips', 3)} AS county_fips, year,
+         min(county_name) AS county_name, {total(_V6)} AS estimate,
+         sum(CASE WHEN {_M6} >= 0 THEN CAST({_M6} AS DOUBLE) ^ 2 END) AS squares
+  FROM extract_a WHERE year IN (2017, 2022) GROUP BY 1, 2, 3)
+SELECT state_fips, county_fips, b.county_name, a.estimate AS estimate_from,
+       b.estimate AS estimate_to, b.estimate - a.estimate AS change,
+       sqrt(a.squares + b.squares) AS change_margin,
+       CAST(abs(b.estimate - a.estimate) AS DOUBLE) > sqrt(a.squares + b.squares) AS significant
+FROM (SELECT * FROM t WHERE year = 2017) a JOIN (SELECT * FROM t WHERE year = 2022) b
+     USING (state_fips, county_fips)
+WHERE a.estimate IS NOT NULL AND b.estimate IS NOT NULL
+"""
+
+
+def _total_check_sql() -> str:
+    parts = [f"b05001_00{i}e" for i in range(2, 7)]
+    checks = {"parts": parts, "b05002": ["b05002_001e"], "b05003": ["b05003_001e"]}
+    rows = " UNION ALL ".join(
+        f"SELECT year, state_name, '{name}' AS \"check\", CASE WHEN "
+        + " AND ".join(f"{typed(v)} >= 0" for v in [_V1, *others])
+        + f" THEN abs({typed(_V1)} - ({' + '.join(map(typed, others))})) END AS gap FROM extract_b"
+        for name, others in checks.items())
+    return f"""
+SELECT year, state_name, "check", count(gap) AS comparable,
+       count(*) FILTER (WHERE gap <> 0) AS unequal, CAST(max(gap) AS DECIMAL(38,4)) AS largest_gap
+FROM ({rows}) GROUP BY ALL
+"""
+
+
+SURVEY_TOTAL_CHECK_SQL = _total_check_sql()
+
+SUBDIVISION_TABLE_LABELED_SQL = f"""
+SELECT year, state_fips, state_name, county_fips, county_name, county_subdivision,
+       {typed(_V1)} AS total_population, {typed(_V6)} AS not_citizens,
+       {typed('b05002_013e')} AS foreign_born
+FROM extract_b
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geotally.operators import yearbook
 from geotally.outputs import run_folder
-from geotally.plans.sqlparts import persons
+from geotally.plans.sqlparts import persons, total
 from geotally.sources.tables import read_table
 
 RAW = "yearbook_raw"
@@ -84,6 +84,12 @@ def yearbook_validate(spark: SparkSession, folder: str, out: str | None = None)
     return spark.read.parquet(f"{target}/findings")
 
 
+def residence_grants_vs_noncitizens(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons granted residence per thousand non-citizens of the same place and year."""
+    return yearbook.grants_vs_noncitizens(_raw(spark, folder),
+                                          read_table(spark, folder, "extract_b"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -200,3 +206,19 @@ _FINDINGS = " UNION ALL ".join(
        f"AND NOT regexp_full_match(trim(y{y}), '[0-9]{{1,3}}(,[0-9]{{3}})*')" for y in _YEARS])
 
 YEARBOOK_VALIDATE_SQL = f"SELECT * FROM ({_FINDINGS})"
+
+RESIDENCE_GRANTS_VS_NONCITIZENS_SQL = f"""
+WITH r AS (SELECT * FROM yearbook_raw WHERE last_residence = 'Total'
+           QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY line_no) = 1),
+     g AS ({" UNION ALL ".join(
+         f"SELECT report_id, {y} AS year, scope, {persons(f'y{y}')} AS granted FROM r"
+         for y in range(2014, 2023))}),
+     n AS (SELECT year, state_name AS scope, {total("b05001_006e")} AS noncitizens FROM extract_b
+           WHERE state_name <> 'National' GROUP BY ALL
+           UNION ALL
+           SELECT year, 'National', {total("b05001_006e")} FROM extract_b GROUP BY ALL)
+SELECT report_id, year, scope, granted, noncitizens,
+       CASE WHEN noncitizens <> 0
+            THEN 1000 * CAST(granted AS DOUBLE) / CAST(noncitizens AS DOUBLE) END AS per_thousand
+FROM g LEFT JOIN n USING (year, scope)
+"""

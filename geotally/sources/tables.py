@@ -10,6 +10,7 @@ text, exactly as written, and the typing happens once in
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -62,11 +63,15 @@ def scan_yearbook_csv(spark: SparkSession, path: str | Sequence[str],
     of the file's earlier splits plus its position within its own split.
     Split sizes come from one aggregation and a running sum over the split
     summaries (a few rows per file), so no task ever holds a whole file.
+
+    The files of one path (a folder or pattern) must share their header, or the read
+    fails.  Files with other years go in as further paths: columns are then
+    matched by name, and a year that a file lacks is null.
     """
-    raw = (spark.read.option("header", "true").option("escape", '"')
-           .option("inferSchema", "false")
-           .option("nullValue", NULL_MARK).option("emptyValue", "")
-           .csv(path))
+    if not isinstance(path, str):
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True),
+                      [scan_yearbook_csv(spark, p, report_id_col) for p in path])
+    raw = scan_survey_csv(spark, path)
     rows = raw.select("*", F.col("_metadata.file_path").alias("_file"),
                       F.col("_metadata.file_block_start").alias("_block"),
                       F.monotonically_increasing_id().alias("_pos"))
@@ -98,7 +103,7 @@ def type_extract(raw: DataFrame, keys: Sequence[str] = tuple(SURVEY_KEYS)) -> Da
     exprs: list[Column] = []
     for c in raw.columns:
         if c == "year":
-            exprs.append(F.trim(F.col(c)).try_cast("int").alias(c))
+            exprs.append(F.trim(F.col(c)).try_cast("decimal(24,4)").try_cast("int").alias(c))
         elif c in FIPS_WIDTHS:
             exprs.append(fips_normal(c, FIPS_WIDTHS[c]).alias(c))
         elif c in keys:

@@ -1,5 +1,7 @@
 """Merging extracts null-safely, with normalised FIPS codes (invented rows)."""
 
+import pytest
+
 from geotally.operators import conform
 from geotally.sources.tables import SURVEY_KEYS
 
@@ -64,7 +66,17 @@ def test_merge_restores_a_column_split(spark):
 def test_rename_to_labels_keeps_names_distinct(spark):
     a, _ = frames(spark)
     out = conform.rename_to_labels(a, {"b05001_001e": "Citizenship", "b05001_005e": "Citizenship"})
-    assert "Citizenship (b05001_001e)" in out.columns and "Citizenship (b05001_005e)" in out.columns
+    assert "Citizenship_b05001_001e" in out.columns and "Citizenship_b05001_005e" in out.columns
+
+
+def test_subdivision_table_labels_never_clash(spark):
+    a, _ = frames(spark)
+    out = conform.subdivision_table(a, {"b05001_005e": "Year", "b05001_001e": "people"})
+    assert out.columns[-2:] == ["Year_b05001_005e", "people"]
+    assert out.count() == a.count() and dict(out.dtypes)["people"] == "decimal(24,4)"
+    for labels in ({}, {"b09999_001e": "absent"}, {"state_fips": "state"}):
+        with pytest.raises(ValueError):
+            conform.subdivision_table(a, labels)
 
 
 def test_keys_first_and_ensure_columns(spark):

@@ -2,6 +2,8 @@
 
 from decimal import Decimal
 
+import pytest
+
 from geotally.sources import tables
 
 
@@ -48,3 +50,16 @@ def test_yearbook_csv_line_order_survives_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == ["REGION", "Total", "North", "COUNTRY", "Total", "Belmont, Republic"]
+
+
+def test_yearbook_files_with_other_years_keep_their_columns(spark, scratch):
+    # Made-up counts: the second file starts a year later.
+    for name, text in (("a", "last_residence,y2014,y2015\nTotal,14,15\n"),
+                       ("b", "last_residence,y2015,y2016\nTotal,150,160\n")):
+        with open(f"{scratch}/{name}.csv", "w") as f:
+            f.write(text)
+    both = tables.scan_yearbook_csv(spark, [f"{scratch}/a.csv", f"{scratch}/b.csv"])
+    rows = both.select("y2014", "y2015", "y2016", "line_no").collect()
+    assert sorted(map(tuple, rows), key=str) == [("14", "15", None, 1), (None, "150", "160", 1)]
+    with pytest.raises(Exception, match="(?i)header"):
+        tables.scan_yearbook_csv(spark, f"{scratch}/*.csv").collect()
