@@ -73,8 +73,6 @@ class WordMemory:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words in two joined texts, cut where a space or line end begins."""
-        if len(self.known) + len(words) > MEMORY:
-            self.known, self.aged = {}, self.known
         again = words & self.aged.keys()
         self.known.update(zip(again, map(self.aged.__getitem__, again), strict=True))
         words = words - again
@@ -95,8 +93,9 @@ class WordMemory:
                  else f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
         words = set().union(*filter(None, split))
         if new := words - self.known.keys():
+            if len(self.known) + len(new) > MEMORY:
+                self.known, self.aged, new = {}, self.known, words
             self._learn(new)
-            self._learn(words - self.known.keys())  # what the memory gave up for them
         find = self.known.__getitem__
         # The line end put before each text is cut off again.
         return [self._ids(text).tobytes() if parts is None else b"".join(map(find, parts))[4:]

@@ -55,3 +55,12 @@ def test_empty_table_and_null_ids(spark, scratch, vocabulary):
     tokenfiles.write_token_files(rows, scratch + "/n", vocabulary)
     got = {(r.id, r.start, r.n_tokens) for r in tokenfiles.read_documents(spark, scratch + "/n").collect()}
     assert got == {(None, 0, 1), (4, 1, 2)}
+
+
+def test_words_beyond_the_memory_are_encoded(monkeypatch, vocabulary):
+    # More distinct words in one text than are remembered, some of them known before.
+    monkeypatch.setattr(tokenfiles, "MEMORY", 3)
+    memory, plain = tokenfiles.WordMemory(vocabulary), Tokenizer.from_file(vocabulary)
+    for text in ("ab cd ef", "ab cd gh ij kl", "kl ab\nmn op."):
+        ids = np.frombuffer(memory.encode([text])[0], "<u4").tolist()
+        assert ids == plain.encode(text, add_special_tokens=False).ids
