@@ -71,11 +71,6 @@ def fips_normal(c: str | Column, width: int) -> Column:
         raw.rlike(r"^[0-9]+(\.0)?$"), padded).otherwise(raw)
 
 
-def fips_columns(columns: list[str]) -> dict[str, Column]:
-    """Normal-form expressions for every FIPS column among ``columns``."""
-    return {c: fips_normal(c, FIPS_WIDTHS[c]) for c in columns if c in FIPS_WIDTHS}
-
-
 def persons(c: str | Column) -> Column:
     """Persons in a yearbook cell as bigint.
 

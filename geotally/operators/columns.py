@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotally.sources.tables import SURVEY_KEYS
@@ -49,12 +49,10 @@ def spread(df: DataFrame) -> DataFrame:
     group is one task however many cores there are.  Before CPU-heavy work
     on every cell, such input is redistributed round-robin.  Large inputs
     already have far more splits than cores and pass through unchanged.
+    ``df`` must be a plain scan: counting the tasks of a join or aggregation
+    would run it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
-
-
-def lit_array(values: list[str]) -> Column:
-    return F.array(*[F.lit(v) for v in values])

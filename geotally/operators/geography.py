@@ -175,17 +175,9 @@ def county_name_search(survey: DataFrame, year: int, state_name: str,
         F.count_distinct(fips_normal("county_subdivision", 5)).alias("subdivisions"))
 
 
-def level_totals(survey: DataFrame, keys: Sequence[str],
-                 variables: Sequence[str]) -> DataFrame:
-    """Sums of ``variables`` grouped by ``keys``, named ``<variable>_total``."""
-    variables = check_variables(survey, variables)
-    return (survey.select(*keys, *variables).groupBy(*keys)
-            .agg(*[sum_total(v).alias(f"{v}_total") for v in variables]))
-
-
 __all__ = [
     "DEFAULT_VARIABLES", "TOTAL_TYPE", "aggregate_by_geography", "check_variables",
     "county_name_search", "filter_county_contains", "filter_name_equals", "filter_year",
-    "first_row", "geography_rollup", "level_totals", "row_to_map", "select_variables",
+    "first_row", "geography_rollup", "row_to_map", "select_variables",
     "total_county", "total_national", "total_state", "totals_long",
 ]
