@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from geotally.operators.columns import spread
 from geotally.operators.joins import bounded_broadcast
+from geotally.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -42,3 +43,13 @@ def test_once_per_id_keeps_one_row_per_id(spark):
         assert out == [(1, "a"), (2, "b"), (3, "c")]
     unique = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, body string")
     assert once_per_id(unique, "id") is unique
+
+
+def test_spread_of_a_scan_starts_no_job(spark, small):
+    scan = read_table(spark, small, "extract_b").where("year = 2022").select("year", "state_name")
+    spark.sparkContext.setJobGroup("spread", "spread a scan")
+    try:
+        spread(scan)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spread")
+    finally:
+        spark.sparkContext.setJobGroup("", "")
