@@ -64,12 +64,18 @@ def subdivision_table(survey: DataFrame, labels: Mapping[str, str]) -> DataFrame
         *HARVEST_KEYS, "county_subdivision", *[typed_value(v).alias(v) for v in labels]), labels)
 
 
-def union_extracts(parts: Sequence[DataFrame]) -> DataFrame:
-    """Concatenate extracts by column name; absent columns become null."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+def combine_extracts(parts: Sequence[DataFrame], keys: Sequence[str] = tuple(SURVEY_KEYS),
+                     expected: Sequence[str] = (), fill: str | None = None) -> DataFrame:
+    """All rows of several extracts in one table, matched by column name.
+
+    Keys come first and in FIPS normal form.  A column that an extract lacks is null
+    in its rows; ``expected`` columns that no extract has are added with ``fill``.
+    """
+    out = None
+    for part in parts:
+        part = part.select(*normal_keys(part, keys), *[c for c in part.columns if c not in keys])
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return keys_first(ensure_columns(out, expected, fill), keys)
 
 
 def merge_extracts(a: DataFrame, b: DataFrame, keys: Sequence[str] = tuple(SURVEY_KEYS),

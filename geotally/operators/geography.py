@@ -131,10 +131,9 @@ def totals_long(survey: DataFrame, year: int, state_name: str | None = None,
     """The flagship totals as (variable, county_name, total) rows."""
     variables = check_variables(survey, variables)
     wide = aggregate_by_geography(survey, year, state_name, county, variables)
-    pairs = F.array(*[F.struct(F.lit(v).alias("variable"),
-                               F.col(f"{v}_total").alias("total"))
-                      for v in variables])
-    return (wide.select("county_name", F.inline(pairs))
+    named = wide.withColumnsRenamed({f"{v}_total": v for v in variables})
+    return (row_to_map(named, variables, keep=["county_name"])
+            .select("county_name", F.explode("values").alias("variable", "total"))
             .select("variable", "county_name", "total"))
 
 

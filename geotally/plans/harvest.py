@@ -91,27 +91,17 @@ def survey_validate_quarantine(spark: SparkSession, folder: str,
                                out: str | None = None) -> DataFrame:
     """Validate every survey row; valid rows and quarantined rows go to two tables.
 
-    Writes ``<out>/survey`` (valid rows as read, partitioned by year) and
-    ``<out>/quarantine`` (failing rows with their reason), then returns one
-    report row per input row, read back from both tables.
+    One pass writes both as folders of ``<out>``, partitioned by year:
+    ``table=survey`` (valid rows as read) and ``table=quarantine`` (failing rows with
+    their reason).  Returns one report row per input row, read back from them.
     """
     target = run_folder(spark, "survey_validate_quarantine", out)
     checked = quality.survey_validation(read_table(spark, folder, "extract_b"),
                                         read_table(spark, folder, "states"))
-    # One scan feeds both outputs: cache the checked rows for the two writes.
-    checked = checked.persist()
-    try:
-        (checked.where(F.col("reason").isNull()).drop("reason")
-         .write.mode("overwrite").partitionBy("year").parquet(f"{target}/survey"))
-        (checked.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{target}/quarantine"))
-    finally:
-        checked.unpersist()
-    valid = spark.read.parquet(f"{target}/survey").withColumn(
-        "reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{target}/quarantine")
-    return (valid.select(*quality.REPORT_COLUMNS)
-            .unionByName(bad.select(*quality.REPORT_COLUMNS)))
+    checked = checked.withColumn("table", F.when(F.col("reason").isNull(), "survey")
+                                 .otherwise("quarantine"))
+    checked.write.mode("overwrite").partitionBy("table", "year").parquet(target)
+    return spark.read.schema(checked.schema).parquet(target).select(*quality.REPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

@@ -217,6 +217,11 @@ def merge_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return conform.merge_extracts(_a(spark, folder), _b(spark, folder))
 
 
+def combined_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of both harvests in one table that has the variables of both."""
+    return conform.combine_extracts([_b(spark, folder), _a(spark, folder)])
+
+
 def _merge_sql() -> str:
     a_vars = EXTRACT_A_ESTIMATES + [e[:-1] + "m" for e in EXTRACT_A_ESTIMATES]
     shared = [c for c in a_vars if c in EXTRACT_B_ESTIMATES]
@@ -232,3 +237,9 @@ FROM a JOIN b ON {" AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in SURV
 
 
 MERGE_EXTRACTS_SQL = _merge_sql()
+
+COMBINED_EXTRACTS_SQL = f"""
+SELECT {_NORMAL_KEYS}, * EXCLUDE ({", ".join(SURVEY_KEYS)}) FROM extract_b
+UNION ALL BY NAME
+SELECT {_NORMAL_KEYS}, * EXCLUDE ({", ".join(SURVEY_KEYS)}) FROM extract_a
+"""

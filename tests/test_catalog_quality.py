@@ -1,6 +1,7 @@
 """Catalog cleaning, code parts, batches and survey row validation."""
 
 from geotally.operators import catalog, quality
+from geotally.plans import harvest
 
 CAT = "variable string, label string"
 # Invented catalog rows: a repeat, a '#N/A' label, trailing spaces and blanks.
@@ -79,3 +80,12 @@ def test_labeled_totals_match_case_insensitively(spark):
                                    "year int, state_name string, b05001_001e string")
     r = catalog.labeled_totals(survey, raw, ["b05001_001e"]).first()
     assert (r["label"], str(r["total"])) == ("Citizenship", "1.0000")
+
+
+def test_validation_stores_valid_and_failing_rows_apart(spark, medium, scratch):
+    report = harvest.survey_validate_quarantine(spark, medium, f"{scratch}/checked")
+    valid = spark.read.parquet(f"{scratch}/checked/table=survey")
+    failing = spark.read.parquet(f"{scratch}/checked/table=quarantine")
+    assert valid.count() == report.where("reason is null").count() > 0
+    assert failing.where("reason is not null").count() == failing.count() > 0
+    assert valid.count() + failing.count() == report.count()

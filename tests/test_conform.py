@@ -85,3 +85,12 @@ def test_keys_first_and_ensure_columns(spark):
     assert moved.columns[:5] == SURVEY_KEYS[:5]
     filled = conform.ensure_columns(a, ["b09999_001e"], fill="NA")
     assert filled.select("b09999_001e").distinct().collect()[0][0] == "NA"
+
+
+def test_combined_extracts_match_columns_by_name(spark):
+    a = spark.createDataFrame([("1", 2020, "6.0")], "x string, year int, state_fips string")
+    b = spark.createDataFrame([("06", 2021, "2")], "state_fips string, year int, y string")
+    out = conform.combine_extracts([a, b], ["year", "state_fips"], expected=["z"], fill="NA")
+    assert out.columns == ["year", "state_fips", "x", "y", "z"]
+    assert sorted(map(tuple, out.collect())) == [(2020, "06", "1", None, "NA"),
+                                                 (2021, "06", None, "2", "NA")]
