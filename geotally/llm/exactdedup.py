@@ -15,7 +15,7 @@ A null id loses against any other id.  An empty table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.llm.shared import ascii_lower, text_of
@@ -26,6 +26,8 @@ from geotally.llm.shared import ascii_lower, text_of
 FILTER_BITS = 2 ** 27
 #: Bits in one row of the filter table, as Spark's bitmap functions cut them.
 BLOCK_BITS = 32768
+#: Parts that the rows of one group of copies are spread over.
+GROUP_PARTS = 1000
 
 
 def _positions(text_hash: Column, blocks: int) -> tuple[Column, Column, Column]:
@@ -70,10 +72,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = flagged.select("id", F.sha2("normal", 256).alias("sha"), "maybe_repeated")
     unique = rows.where(~F.col("maybe_repeated")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha")
-    candidates = rows.where("maybe_repeated").select("id", "sha")
-    groups = candidates.groupBy("sha").agg(F.max("id").alias("keep_id"),
-                                           F.count(F.lit(1)).alias("group_size"))
-    grouped = candidates.join(groups, "sha").select("id", "keep_id", "group_size", "sha")
+    candidates = rows.where("maybe_repeated").select(
+        "id", "sha", F.pmod(F.xxhash64("id"), F.lit(GROUP_PARTS)).alias("part"))
+    # Each part of a group learns the whole group's figures from one row per part.
+    whole = Window.partitionBy("sha")
+    groups = (candidates.groupBy("sha", "part").agg(F.max("id").alias("top"), F.count(F.lit(1)).alias("n"))
+              .select("sha", "part", F.max("top").over(whole).alias("keep_id"),
+                      F.sum("n").over(whole).alias("group_size")))
+    grouped = candidates.join(groups, ["sha", "part"]).select("id", "keep_id", "group_size", "sha")
     return unique.unionByName(grouped).select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
