@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotally.llm.shared import ascii_lower, text_of
+from geotally.llm.shared import ascii_lower, stored, text_of
 
 #: Size of the filter, fixed whatever the size of the corpus: 2**27 bits are
 #: 16 MB, the most that is broadcast.  A fuller filter lets more unique rows
@@ -27,7 +27,7 @@ FILTER_BITS = 2 ** 27
 #: Bits in one row of the filter table, as Spark's bitmap functions cut them.
 BLOCK_BITS = 32768
 #: Parts that the rows of one group of copies are spread over.
-GROUP_PARTS = 1000
+GROUP_PARTS = 100
 
 
 def _positions(text_hash: Column, blocks: int) -> tuple[Column, Column, Column]:
@@ -69,7 +69,9 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     flagged = flag_repeated(
         docs.select(F.col(id_col).alias("id"), normal.alias("normal"))
         .withColumn("text_hash", F.xxhash64("normal")), filter_bits)
-    rows = flagged.select("id", F.sha2("normal", 256).alias("sha"), "maybe_repeated")
+    # Stored without the texts, which are then read no more.
+    rows = stored(flagged.select("id", F.sha2("normal", 256).alias("sha"), "maybe_repeated"),
+                  "exact_dedup")
     unique = rows.where(~F.col("maybe_repeated")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "sha")
     candidates = rows.where("maybe_repeated").select(
