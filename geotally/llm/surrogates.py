@@ -10,7 +10,8 @@ form of address in gender and the original in script (Latin or Cyrillic).
 
 Distinct values must stay distinct.  All values of the corpus are therefore listed
 once; where two surrogates collide, or one equals a real value, a further draw is
-made until none does.  Texts without findings pass straight through; only the
+made until none does.  Later draws add characters to names, phone numbers, e-mail
+addresses and secrets, so that no number of values uses up their surrogates.  Texts without findings pass straight through; only the
 others are joined with their surrogates.
 
 Null texts stay null.  Rows with the same id and text are treated alike.  An empty
@@ -19,6 +20,8 @@ table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +58,12 @@ FAMILY_NAMES = {
     "cyrillic": "Авдеенко Бондаренко Вдовиченко Гнатюк Демченко Ершенко Зинченко Ильенко Кравчук "
                 "Лысенко Мельник Назаренко Остапчук Петренко Руденко Савчук Ткаченко Шевчук",
 }
+#: Syllables that lengthen a family name.
+SYLLABLES = {
+    "latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрст" for v in "аеиоу"],
+}
+LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
 
 def kind_of(value: Column) -> Column:
@@ -79,16 +88,29 @@ def _number(draw: Column, place: Column | int, below: int) -> Column:
 
 
 def _shaped(value: Column, draw: Column) -> Column:
-    """Every ASCII digit and letter replaced by another of its class."""
+    """Every digit and letter replaced by another of its class.
+
+    Letters outside the Latin and Russian alphabets become Latin ones.
+    """
     def other(char: Column, place: Column) -> Column:
         pick = lambda chars: F.substring(F.lit(chars), _number(draw, place, len(chars)) + 1, F.lit(1))
-        return (F.when(char.between("0", "9"), pick("0123456789"))
-                .when(char.between("a", "z"), pick("abcdefghijklmnopqrstuvwxyz"))
-                .when(char.between("A", "Z"), pick("ABCDEFGHIJKLMNOPQRSTUVWXYZ")).otherwise(char))
+        return (F.when(char.between("0", "9"), pick(DIGITS)).when(char.between("a", "z"), pick(LOWER))
+                .when(char.between("A", "Z"), pick(LOWER.upper()))
+                .when(char.between("а", "я"), pick("абвгдежзийклмнопрстуфхцчшщъыьэюя"))
+                .when(char.between("А", "Я"), pick("АБВГДЕЖЗИЙКЛМНОПРСТУФХЦЧШЩЪЫЬЭЮЯ"))
+                .when(char > "\u007f", pick(LOWER)).otherwise(char))
 
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def _added(draw: Column, count: Column, parts: Sequence[str]) -> Column:
+    """``count`` drawn parts in a row; none when it is not positive."""
+    known = F.array(*map(F.lit, parts))
+    return F.when(count > 0, F.array_join(F.transform(
+        F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+        lambda i: F.get(known, _number(draw, i + 4, len(parts)))), "")).otherwise("")
+
+
 def _hex_shaped(value: Column, draw: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), lambda c, i: F.substring(
         F.lit("0123456789abcdef"), _number(draw, i, 16) + 1, F.lit(1))), "")
@@ -123,22 +145,31 @@ def _name(value: Column, draw: Column) -> Column:
     # Later attempts take a double family name, which gives them room.
     last = F.when(F.col("attempt") == 0, family(2)).otherwise(F.concat_ws("-", family(2), family(3)))
     more = F.when(F.col("attempt") > 3, F.concat(F.lit("-"), family(4))).otherwise("")
+    # From then on each attempt adds a syllable, so there is always more room.
+    longer = F.when(script == "cyrillic", _added(draw, F.col("attempt") - 4, SYLLABLES["cyrillic"])).otherwise(
+        _added(draw, F.col("attempt") - 4, SYLLABLES["latin"]))
     full = value.substr(F.length(title) + 1, F.length(value)).contains(" ")
-    return F.concat(title, F.when(full, F.concat(first, F.lit(" "))).otherwise(""), last, more)
+    return F.concat(title, F.when(full, F.concat(first, F.lit(" "))).otherwise(""), last, more, longer)
 
 
 def surrogate(value: Column, draw: Column) -> Column:
     """The surrogate of a value of the columns' ``kind`` and ``attempt``."""
     octets = F.concat_ws(".", *[(_number(draw, i, 223) + 1).cast("string") for i in range(4)])
-    email = F.concat(_shaped(F.substring_index(value, "@", 1), draw), F.lit("@"),
+    email = F.concat(_shaped(F.substring_index(value, "@", 1), draw),
+                     _added(draw, F.col("attempt") - 2, LOWER), F.lit("@"),
                      _shaped(F.regexp_extract(value, r"@(.*)\.", 1), F.reverse(draw)),
                      F.lit("."), F.substring_index(value, ".", -1))
     # The country code stays.
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = F.concat(code, _shaped(value.substr(F.length(code) + 1, F.length(value)), draw))
+    phone = F.concat(code, _shaped(value.substr(F.length(code) + 1, F.length(value)), draw),
+                     _added(draw, F.col("attempt") - 2, DIGITS))
     marked = F.regexp_extract(value, "^(AKIA|ASIA)?", 0)
     secret = F.when(value.rlike("^[0-9a-f]+$"), _hex_shaped(value, draw)).otherwise(
         F.concat(marked, _shaped(value.substr(F.length(marked) + 1, F.length(value)), draw)))
+    # A value of marks alone has nothing to replace and gets letters instead.
+    secret = F.when(value.rlike(r"[\p{L}\p{Nd}]"), F.concat(
+        secret, _added(draw, F.col("attempt"), LOWER))).otherwise(
+            _added(draw, F.col("attempt") + 12, LOWER))
     kind = F.col("kind")
     return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone)
             .when(kind == "card", _card(value, draw)).when(kind == "name", _name(value, draw))
