@@ -8,7 +8,10 @@ document when matching windows cover at least 0.8 of its words.
 
 Suspected pairs go through a slot check: the values behind the placeholders of
 matching windows are paired up, and each value of the item must stand for one
-value in the document.  Texts that merely share a sentence pattern fail it.
+value in the document.  Texts that merely share a sentence pattern fail it.  One
+occurrence that passes is enough, whatever else the document holds: windows are
+checked at each exact alignment of item and document, at neighbouring alignments
+together (words were put in or left out), and over the whole document.
 
 Null and empty texts match nothing, nor do items of fewer than five words, which
 identify no text.  Repeated rows give repeated findings only through their ids: one
@@ -28,6 +31,8 @@ MIN_COVERED = 0.8
 #: Share of slot bindings that must be unambiguous; a question that a document
 #: repeats with a second set of values still has half.
 MIN_CONSISTENT = 0.5
+#: Words put in or left out within one occurrence that the slot check allows for.
+SHIFTED = 8
 #: Most benchmark windows that are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
@@ -67,6 +72,37 @@ def _slots(rows: DataFrame) -> DataFrame:
             .select("id", "at", "window", F.slice("value", F.col("at") + 1, WINDOW).alias("value")))
 
 
+def _covered(places: Column) -> Column:
+    """Number of words under the windows at ``places``."""
+    return F.size(F.array_distinct(F.flatten(F.transform(
+        places, lambda p: F.sequence(p, p + WINDOW - 1)))))
+
+
+def _bindings(matches: DataFrame) -> DataFrame:
+    """(id, item, consistent): the best occurrence among ``matches`` that covers the item."""
+    shift = F.col("at") - F.col("item_at")
+    # Two alignments less than SHIFTED apart share one of the overlapping ranges.
+    near = F.floor(shift / SHIFTED)
+    scope = lambda kind, at: F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+    scopes = F.array(scope("exact", shift), scope("near", near), scope("near", near + 1),
+                     scope("all", F.lit(0)))
+    fact = lambda place, pair: F.struct(
+        place.cast("int").alias("place"), pair["item_value"].cast("string").alias("item_value"),
+        pair["value"].cast("string").alias("value"))
+    none = F.struct(F.lit(None).alias("item_value"), F.lit(None).alias("value"))
+    pairs = F.filter(F.arrays_zip("item_value", "value"), lambda p: p["item_value"].isNotNull())
+    facts = F.concat(F.array(fact(F.col("item_at"), none)),
+                     F.transform(pairs, lambda p: fact(F.lit(None), p)))
+    return (matches.select("id", "item", "size", F.explode(scopes).alias("scope"), facts.alias("facts"))
+            .select("id", "item", "size", "scope", F.explode("facts").alias("fact")).distinct()
+            .groupBy("id", "item", "size", "scope")
+            .agg(F.collect_set("fact.place").alias("places"), F.count("fact.item_value").alias("pairs"),
+                 F.size(F.collect_set("fact.item_value")).alias("bound"))
+            .where(_covered(F.col("places")) / F.col("size") >= MIN_COVERED)
+            .groupBy("id", "item").agg(F.max(F.when(F.col("pairs") == 0, 1.0).otherwise(
+                F.col("bound") / F.col("pairs"))).alias("consistent")))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id",
                item_text_col: str = "text") -> DataFrame:
@@ -82,23 +118,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     seen = texts.select("id", F.explode(windows(template(words(F.col("text"))))).alias("window"))
     matched = (seen.join(targets.select("window", "item", "item_at"), "window")
                .groupBy("id", "item").agg(F.collect_set("item_at").alias("places")))
-    covered = F.size(F.array_distinct(F.flatten(F.transform(
-        "places", lambda p: F.sequence(p, p + WINDOW - 1)))))
     suspects = stored(
-        matched.join(sizes, "item").select("id", "item", (covered / F.col("size")).alias("covered"))
+        matched.join(sizes, "item").select(
+            "id", "item", "size", (_covered(F.col("places")) / F.col("size")).alias("covered"))
         .where(F.col("covered") >= MIN_COVERED), "decontamination")
 
     # Stored suspects have a known size, by which Spark picks the kind of join.
     again = texts.join(suspects.select("id").distinct(), "id", "left_semi")
     again = again.withColumn("spoken", words(F.col("text")))
     values = _slots(again.select("id", "spoken", template(F.col("spoken")).alias("form")))
-    bound = (values.join(targets, "window").join(suspects, ["id", "item"])
-             .select("id", "item", F.explode(F.arrays_zip("item_value", "value")).alias("pair"))
-             .where("pair.item_value is not null").distinct()
-             .groupBy("id", "item").agg((F.countDistinct("pair.item_value") / F.count(F.lit(1)))
-                                        .alias("consistent")))
-    return (suspects.join(bound, ["id", "item"], "left")
-            .withColumn("consistent", F.coalesce("consistent", F.lit(1.0)))
+    bound = _bindings(values.join(targets, "window").join(suspects, ["id", "item"]))
+    return (suspects.join(bound, ["id", "item"])
             .where(F.col("consistent") >= MIN_CONSISTENT)
             .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "covered", "consistent"))
 

@@ -31,6 +31,19 @@ def test_values_must_be_bound_consistently(spark):
     assert found(spark, [item, item.replace("5", "8"), other], benchmark) == {(0, 0), (1, 0)}
 
 
+def test_one_consistent_occurrence_is_enough(spark):
+    """Copies of items with many values, and a copy beside versions with other values."""
+    items = ["What is the next number in the sequence 2, 4, 8, 16, 32, 64",
+             "Then 5 plus 6 plus 7 plus 8 plus 9 plus 10 makes a sum",
+             "A shop sells 12 pens for 30 euros and then 7 more pens for 20 euros to one school"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    others = [items[2].translate(str.maketrans("1237", digits)) for digits in ("4568", "6894")]
+    longer = items[2].replace("and then", "and then rather quickly")
+    texts = [items[0], f"{prose(1, 40)} {items[1]}", ". ".join([others[0], items[2], others[1]]),
+             ". ".join([others[0], longer, others[1]])]
+    assert found(spark, texts, benchmark) == {(0, 0), (1, 1), (2, 2), (3, 2)}
+
+
 def test_leaked_documents_go(spark):
     benchmark = spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string")
     docs = table(spark, [RETOLD, None, "fine"])
