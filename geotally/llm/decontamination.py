@@ -2,7 +2,8 @@
 
 Numbers, units after a number, and names inside a sentence become typed
 placeholders, so that a question asked again with other figures or people still
-has the same template.  Templates are cut into windows of five words; windows of
+has the same template.  A capitalised word that starts a sentence may be a name or not,
+so it is read both ways.  Templates are cut into windows of five words; windows of
 documents and benchmark items meet in a hash join.  An item is suspected in a
 document when matching windows cover at least 0.8 of its words.
 
@@ -36,24 +37,35 @@ SHIFTED = 8
 #: Most benchmark windows that are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
+#: Mark of a capitalised word that may be a name; a private-use character.
+MAYBE = "\ue000"
+
 UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hours minutes seconds days "
          "weeks months years miles meters metres kilometers kilometres grams kilograms pounds "
          "liters litres dollars cents euros percent degrees").split()
 
 
 def words(text: Column) -> Column:
-    """Words of a text; numbers keep their inner marks, names start with '@'."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll}\p{Nd},;] )(?=\p{Lu}\p{Ll})", "@")
-    bare = F.regexp_replace(named, r"(?<!\p{Nd})[^\p{L}\p{Nd}\s@]+|[^\p{L}\p{Nd}\s@]+(?!\p{Nd})", " ")
+    """Words of a text; numbers keep their inner marks, names start with '@' or MAYBE."""
+    named = F.regexp_replace(F.translate(text, MAYBE, " "), r"(?<=[\p{Ll}\p{Nd},;] )(?=\p{Lu}\p{Ll})", "@")
+    named = F.regexp_replace(named, r"(?<![\p{L}\p{Nd}@])(?=\p{Lu}\p{Ll})", MAYBE)
+    other = rf"[^\p{{L}}\p{{Nd}}\s@{MAYBE}]+"
+    bare = F.regexp_replace(named, rf"(?<!\p{{Nd}}){other}|{other}(?!\p{{Nd}})", " ")
     return F.split(F.trim(F.lower(F.regexp_replace(bare, r"\s+", " "))), " ")
 
 
-def template(spoken: Column) -> Column:
-    """Words with numbers, units and names replaced by typed placeholders."""
+def templates(spoken: Column) -> Column:
+    """Both templates of some words: numbers, units and names as typed placeholders.
+
+    Words that may be names are literal in the first and names in the second.
+    """
     line = F.concat(F.lit(" "), F.array_join(spoken, " "), F.lit(" "))
     line = F.regexp_replace(line, r"(?<= )\p{Nd}[^ ]*", "#number")
     line = F.regexp_replace(line, rf"(?<=#number )({'|'.join(UNITS)})(?= )", "#unit")
-    return F.split(F.trim(F.regexp_replace(line, r"(?<= )@[^ ]+", "#name")), " ")
+    line = F.trim(F.regexp_replace(line, r"(?<= )@[^ ]+", "#name"))
+    return let(line, lambda known: F.array(
+        F.split(F.translate(known, MAYBE, ""), " "),
+        F.split(F.regexp_replace(known, rf"{MAYBE}[^ ]+", "#name"), " ")))
 
 
 def windows(form: Column) -> Column:
@@ -64,12 +76,14 @@ def windows(form: Column) -> Column:
 
 
 def _slots(rows: DataFrame) -> DataFrame:
-    """Windows of ``rows`` (id, spoken, form) with the values behind their placeholders."""
-    value = let(F.col("spoken"), lambda spoken: F.transform(
+    """Windows of ``rows`` (id, spoken) with the values behind their placeholders."""
+    rows = rows.select("id", "spoken", F.explode(templates(F.col("spoken"))).alias("form"))
+    value = let(F.transform("spoken", lambda word: F.translate(word, f"@{MAYBE}", "")), lambda spoken: F.transform(
         "form", lambda word, i: F.when(word.startswith("#"), F.get(spoken, i))))
     return (rows.withColumn("value", value)
             .select("*", F.posexplode(windows(F.col("form"))).alias("at", "window"))
-            .select("id", "at", "window", F.slice("value", F.col("at") + 1, WINDOW).alias("value")))
+            .select("id", "at", "window", F.slice("value", F.col("at") + 1, WINDOW).alias("value"))
+            .distinct())
 
 
 def _covered(places: Column) -> Column:
@@ -108,14 +122,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                item_text_col: str = "text") -> DataFrame:
     """(id, item id, covered, consistent) for each item found in a document."""
     items = benchmark.select(F.col(item_col).alias("id"), words(text_of(item_text_col)).alias("spoken"))
-    items = items.withColumn("form", template(F.col("spoken")))
-    sizes = items.select(F.col("id").alias("item"), F.size("form").alias("size"))
+    sizes = items.select(F.col("id").alias("item"), F.size("spoken").alias("size"))
     targets = bounded_broadcast(_slots(items).select(
         F.col("id").alias("item"), F.col("at").alias("item_at"), "window",
         F.col("value").alias("item_value")), BROADCAST_WINDOWS)
 
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    seen = texts.select("id", F.explode(windows(template(words(F.col("text"))))).alias("window"))
+    seen = texts.select("id", F.explode(let(templates(words(F.col("text"))), lambda forms: F.array_union(
+        windows(forms[0]), windows(forms[1])))).alias("window"))
     matched = (seen.join(targets.select("window", "item", "item_at"), "window")
                .groupBy("id", "item").agg(F.collect_set("item_at").alias("places")))
     suspects = stored(
@@ -125,8 +139,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     # Stored suspects have a known size, by which Spark picks the kind of join.
     again = texts.join(suspects.select("id").distinct(), "id", "left_semi")
-    again = again.withColumn("spoken", words(F.col("text")))
-    values = _slots(again.select("id", "spoken", template(F.col("spoken")).alias("form")))
+    values = _slots(again.select("id", words(F.col("text")).alias("spoken")))
     bound = _bindings(values.join(targets, "window").join(suspects, ["id", "item"]))
     return (suspects.join(bound, ["id", "item"])
             .where(F.col("consistent") >= MIN_CONSISTENT)

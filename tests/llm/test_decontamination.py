@@ -44,6 +44,15 @@ def test_one_consistent_occurrence_is_enough(spark):
     assert found(spark, texts, benchmark) == {(0, 0), (1, 1), (2, 2), (3, 2)}
 
 
+def test_names_that_start_a_sentence_may_change(spark):
+    item = "Anna has 3 pens. Ben has 5 pens. Cara has 7 pens. How many pens do they have in total?"
+    retold = item.replace("Anna", "Maria").replace("Ben", "Juan").replace("Cara", "Lena")
+    texts = [retold, f"{prose(1, 30)}. {retold} {prose(2, 30)}", item.lower(), f"so {item}",
+             retold.replace("pens", "cups")]
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    assert found(spark, texts, benchmark) == {(0, 0), (1, 0), (2, 0), (3, 0)}
+
+
 def test_leaked_documents_go(spark):
     benchmark = spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string")
     docs = table(spark, [RETOLD, None, "fine"])
