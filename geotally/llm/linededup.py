@@ -24,6 +24,13 @@ SKETCH_LG = 10
 #: Estimates within this share of the threshold (over four standard errors) are
 #: counted exactly.
 NEAR = 0.15
+#: All white space that can surround a line, such as the carriage return of CRLF texts.
+WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
+
+
+def _bare(line: Column) -> Column:
+    """A line as it is compared: without surrounding white space."""
+    return F.trim(line, F.lit(WHITE))
 
 
 def _lines(text: Column) -> Column:
@@ -36,7 +43,7 @@ def spread_lines(docs: DataFrame, text_col: str = "text", site_col: str = "sourc
     lines = docs.select(
         F.coalesce(F.concat(F.lit("="), F.col(site_col).cast("string")), F.lit("")).alias("site"),
         F.explode(_lines(text_of(text_col))).alias("line"))
-    hashed = lines.select("site", F.trim("line").alias("line")).where("line != ''").select(
+    hashed = lines.select("site", _bare(F.col("line")).alias("line")).where("line != ''").select(
         "site", F.xxhash64("line").alias("line_hash"))
     estimates = hashed.groupBy("line_hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG)).alias("sites"))
@@ -57,7 +64,7 @@ def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     spread = spread_lines(docs, text_col, site_col, min_sites).select("line_hash")
     found = (texts.select("id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-             .select("id", "text_hash", "at", F.xxhash64(F.trim("line")).alias("line_hash"))
+             .select("id", "text_hash", "at", F.xxhash64(_bare(F.col("line"))).alias("line_hash"))
              .join(spread, "line_hash", "left_semi")
              .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("at")).alias("dropped")))
     found = found.withColumnsRenamed({"id": "found_id", "text_hash": "found_hash"})

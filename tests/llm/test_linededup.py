@@ -8,9 +8,9 @@ def expected(rows, min_sites):
     sites = defaultdict(set)
     for r in rows:
         for line in (r.text or "").split("\n"):
-            sites[line.strip(" ")].add(r.source)
+            sites[line.strip()].add(r.source)
     bad = {line for line, s in sites.items() if line and len(s) >= min_sites}
-    return {r.doc_id: r.text and "\n".join(x for x in r.text.split("\n") if x.strip(" ") not in bad)
+    return {r.doc_id: r.text and "\n".join(x for x in r.text.split("\n") if x.strip() not in bad)
             for r in rows}
 
 
@@ -24,6 +24,15 @@ def test_lines_of_many_sites_leave_every_document(spark):
         assert len(got) == len(texts)
 
 
+def test_any_white_space_around_lines_is_ignored(spark):
+    """One line with different ends and indents, and blank lines of CRLF texts."""
+    ends = ["{}", "{}\r", "\t{}", "\u00a0{} ", " \t{}\t\r"]
+    rows = [(i, f"own {i}\r\n\r\n{end.format('all rights reserved')}\nend {i}", "en", f"s{i}", 9)
+            for i, end in enumerate(ends)]
+    got = linededup.drop_boilerplate(spark.createDataFrame(rows, SCHEMA), min_sites=5).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"own {i}\r\n\r\nend {i}" for i in range(5)}
+
+
 def test_near_estimates_are_counted_exactly(spark):
     """Lines on 99 and 100 of many sites, which a sketch cannot tell apart."""
     rows = [(i, f"line{k}", "en", f"s{i % (99 + k % 2)}", 5) for k in range(20) for i in range(100)]
