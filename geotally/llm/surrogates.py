@@ -1,11 +1,13 @@
 """Personal data and secrets replaced by surrogates of the same kind.
 
-Detected are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers,
-access keys, tokens and passwords, and names after a form of address.  A surrogate
+Detected are e-mail addresses, phone numbers, IP addresses, payment card and bank
+account numbers, social security numbers, access keys, tokens and passwords, and
+names after a form of address.  A surrogate
 is drawn from a keyed hash of the value, so it is the same wherever the value
 occurs and tells nothing without the key.  It keeps the format: digits stay digits
 and letters stay letters of the same case, IP addresses stay valid, card
-numbers keep their first digit and end in a valid check digit, and names follow the
+numbers keep their first digit and end in a valid check digit, bank account numbers
+keep their country and have valid check digits, and names follow the
 form of address in gender and the original in script (Latin or Cyrillic).
 
 Distinct values must stay distinct.  All values of the corpus are therefore listed
@@ -33,14 +35,28 @@ FEMALE = "Mrs Ms Miss Frau Señora Madame Signora госпожа".split()
 EITHER = "Dr Prof доктор".split()
 
 _TITLE = rf"(?<![\p{{L}}])(?:{'|'.join(MALE + FEMALE + EITHER)})\.? "
+#: What stands before a secret.  After the words of the second line, which prose uses
+#: as well, only long values with a digit count.
+_SET = r"""["']?\s{0,3}[:=]\s{0,3}["']?"""
+_LABEL = (rf"(?:(?iu:password|passwd|pwd|passwort|contraseña|пароль){_SET}(?=[^\s\"'])"
+          rf"|(?i:secret|token|api[_-]?key|access[_-]?key|secret[_-]?key){_SET}(?=[^\s\"']{{8}})(?=[^\s\"'\d]*\d))")
+#: Fixed beginnings of access keys and tokens.
+_MARK = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_(?:live|test)_|sk-|AIza|eyJ)"
+_HEX = "[0-9A-Fa-f]{1,4}"
 #: Kinds of values and their patterns; a text position belongs to the first that matches.
 KINDS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|(?<=password=)[^\s\"']+"
-              r"|(?<![A-Za-z0-9])[0-9a-f]{32,64}(?![A-Za-z0-9])",
+    "secret": rf"{_LABEL}[^\s\"']+|(?:AKIA|ASIA)[A-Z0-9]{{16}}(?![A-Za-z0-9])"
+              rf"|(?<![A-Za-z0-9]){_MARK}[A-Za-z0-9_-]{{16,}}(?:\.[A-Za-z0-9_-]+)*"
+              r"|(?<![A-Za-z0-9])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)",
-    "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){3}(?!\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "ip6": rf"(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}"
+           rf"|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}}|(?:{_HEX}:){{1,7}}:|:(?::{_HEX}){{1,7}})(?![\w:])",
+    "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    "card": r"(?<![\d-])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\d)",
+    "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+             r"|(?<![\d.,-])(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,8})(?![\d-])",
     "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
@@ -68,7 +84,7 @@ LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
 def kind_of(value: Column) -> Column:
     """The first kind whose pattern matches the whole value."""
-    # A password is found by what stands before it, so it is what no other kind matches.
+    # Secrets have many forms, so they are what no other kind matches.
     kind = F.lit("secret")
     for name, pattern in reversed([(k, p) for k, p in KINDS.items() if k != "secret"]):
         kind = F.when(value.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(kind)
@@ -116,14 +132,33 @@ def _hex_shaped(value: Column, draw: Column) -> Column:
         F.lit("0123456789abcdef"), _number(draw, i, 16) + 1, F.lit(1))), "")
 
 
+def _ip6(value: Column, draw: Column) -> Column:
+    """An address with other digits; later attempts take one of full length."""
+    same = F.array_join(F.transform(F.split(value, ""), lambda c, i: F.when(c == ":", c).otherwise(
+        F.substring(F.lit("123456789abcdef"), _number(draw, i, 15) + 1, F.lit(1)))), "")
+    full = F.concat_ws(":", *[F.substring(draw, 4 * i + 1, 4) for i in range(8)])
+    return F.when(F.col("attempt") > 2, full).otherwise(same)
+
+
+def _iban(value: Column, draw: Column) -> Column:
+    """An account number of the same country and layout with valid check digits."""
+    country = F.substring(value, 1, 2)
+    account = _shaped(value.substr(F.lit(5), F.length(value)), draw)
+    # Letters count as 10 to 35; the remainder by 97 is taken digit by digit.
+    chars = F.split(F.concat(F.regexp_replace(account, " ", ""), country, F.lit("00")), "")
+    rest = F.aggregate(chars, F.lit(0), lambda r, c: F.when(
+        c.between("0", "9"), r * 10 + F.ascii(c) - 48).otherwise(r * 100 + F.ascii(c) - 55) % 97)
+    return F.concat(country, F.lpad((98 - rest).cast("string"), 2, "0"), account)
+
+
 def _card(value: Column, draw: Column) -> Column:
     """A card number of the same layout and first digit with a valid check digit."""
     body = F.concat(F.substring(value, 1, 1), _shaped(
         value.substr(F.lit(2), F.length(value) - 2), draw))
     digits = F.split(F.regexp_replace(body, r"\D", ""), "")
-    # With 15 digits before the check digit, those at even places (from 0) count double.
+    # Every other digit counts double, beginning with the one before the check digit.
     total = F.aggregate(F.transform(digits, lambda d, i: F.when(
-        i % 2 == 0, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0))
+        (F.size(digits) - i) % 2 == 1, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0))
         .otherwise(d.cast("int"))), F.lit(0), lambda a, b: a + b)
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
@@ -163,15 +198,19 @@ def surrogate(value: Column, draw: Column) -> Column:
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(code, _shaped(value.substr(F.length(code) + 1, F.length(value)), draw),
                      _added(draw, F.col("attempt") - 2, DIGITS))
-    marked = F.regexp_extract(value, "^(AKIA|ASIA)?", 0)
-    secret = F.when(value.rlike("^[0-9a-f]+$"), _hex_shaped(value, draw)).otherwise(
-        F.concat(marked, _shaped(value.substr(F.length(marked) + 1, F.length(value)), draw)))
+    label = F.regexp_extract(value, f"^{_LABEL}", 0)
+    bare = value.substr(F.length(label) + 1, F.length(value))
+    marked = F.regexp_extract(bare, f"^{_MARK}?", 0)
+    secret = (F.when(bare.rlike("^[0-9a-f]{32,}$"), _hex_shaped(bare, draw))
+              .when(bare.rlike("^[0-9A-F]{32,}$"), F.upper(_hex_shaped(bare, draw)))
+              .otherwise(F.concat(marked, _shaped(bare.substr(F.length(marked) + 1, F.length(bare)), draw))))
     # A value of marks alone has nothing to replace and gets letters instead.
-    secret = F.when(value.rlike(r"[\p{L}\p{Nd}]"), F.concat(
+    secret = F.concat(label, F.when(bare.rlike(r"[\p{L}\p{Nd}]"), F.concat(
         secret, _added(draw, F.col("attempt"), LOWER))).otherwise(
-            _added(draw, F.col("attempt") + 12, LOWER))
+            _added(draw, F.col("attempt") + 12, LOWER)))
     kind = F.col("kind")
-    return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "phone", phone)
+    return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind.isin("phone", "social"), phone)
+            .when(kind == "ip6", _ip6(value, draw)).when(kind == "iban", _iban(value, draw))
             .when(kind == "card", _card(value, draw)).when(kind == "name", _name(value, draw))
             .otherwise(secret))
 
@@ -199,11 +238,13 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per document: id, text with surrogates, and the number of values replaced."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    clean = texts.where(~F.coalesce(F.col("text").rlike(ANY), F.lit(False))).select(
-        "id", "text", F.lit(0).alias("replaced"))
-    found = texts.where(F.col("text").rlike(ANY)).withColumn("text_hash", F.xxhash64("text"))
-    values = stored(found.select("id", "text_hash", F.posexplode(
-        F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("at", "value")), "surrogates")
+    # Each text is searched once; later steps read what was found.
+    searched = stored(texts.withColumn("found", F.regexp_extract_all("text", F.lit(ANY), F.lit(0))),
+                      "surrogates")
+    some = F.coalesce(F.size("found") > 0, F.lit(False))
+    clean = searched.where(~some).select("id", "text", F.lit(0).alias("replaced"))
+    found = searched.where(some).withColumn("text_hash", F.xxhash64("text"))
+    values = found.select("id", "text_hash", F.posexplode("found").alias("at", "value"))
     table = surrogate_table(values.select("value"), key)
     swaps = (values.join(table, "value").groupBy("id", "text_hash")
              .agg(F.collect_set(F.struct("at", "surrogate")).alias("swaps")))
