@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotally.llm import (decontamination, exactdedup, linededup, quality, sentencepieces, sharding,
-                          simhash, surrogates, tokenfiles, toxicity)
+from geotally.llm import (decontamination, exactdedup, linededup, mixing, quality,
+                          sentencepieces, sharding, simhash, surrogates, tokenfiles, toxicity)
 from geotally.outputs import run_folder
 from geotally.sources.tables import read_table
 
@@ -18,6 +18,8 @@ QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 #: Shards of equal weight.
 SHARD_WEIGHTS = (1.0,) * 24
+#: Weights of the sources in a mix, dealt in turn in order of their names.
+MIX_WEIGHTS = (5.0, 2.0, 1.0)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +95,13 @@ def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -
     """
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return sentencepieces.encoded(read_table(spark, folder, "documents"), model)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the words that a weighted mix of all sources takes from it."""
+    docs = read_table(spark, folder, "documents")
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(MIX_WEIGHTS)
+    weights = docs.select("source").distinct().withColumn(
+        "weight", F.array(*map(F.lit, MIX_WEIGHTS))[turn])
+    return mixing.plan_mix(docs, weights).withColumn("taken", F.col("size") * F.size("shards")).select(
+        "doc_id", "size", "source_size", "target", "taken", "shards")
