@@ -6,35 +6,38 @@ that start at a position.  Characters outside the vocabulary are spelled in byte
 pieces.  A space is written as the marker that starts a word; decoding turns
 markers back into spaces and drops the one put before the text.
 
-No piece runs on past the end of a word, so words are encoded one by one and
-remembered.  Decoding gives back every text exactly, also one that holds the
-marker character itself: it is spelled in bytes.  Null and empty texts have no ids.
+No piece runs on past the end of a word, so each distinct word of some texts is
+encoded once.  The Viterbi search runs over many words side by side.  Nothing is kept
+from one slice to the next, so memory is bounded by the size of a slice of texts.
+
+Decoding gives back every text exactly, also one that holds the marker character
+itself: it is spelled in bytes.  Null and empty texts have no ids.  Repeated rows give
+equal ids, and a table without rows gives none.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from array import array
 from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from geotally.llm.shared import text_of
+from geotally.llm.wordtable import gathered, in_slices, marked_bytes, numbered_words
 
 MARKER = "▁"
 #: How much less likely a character in bytes is than the rarest piece.
 BYTE_PENALTY = 10.0
 #: Places tried from the first hole of the trie before later searches start further on.
 HOLES = 16
-#: Encoded words in a worker's memory; when it is full, those not met again are given up.
-MEMORY = 500_000
-
-_WORDS = re.compile(r" *[^ ]+| +")
+#: Bytes of distinct words that are searched side by side.
+SEARCHED = 200_000
 
 
 class DoubleArrayTrie:
@@ -87,7 +90,7 @@ class DoubleArrayTrie:
 
 
 class PieceModel:
-    """Pieces with log scores, and the words encoded so far."""
+    """Pieces with log scores."""
 
     def __init__(self, path: str):
         source = SentencePieceProcessor(model_file=path)
@@ -112,70 +115,109 @@ class PieceModel:
         for byte, i in self.bytes.items():
             self.text[i] = bytes([byte])
         self.trie = DoubleArrayTrie({self.text[i]: i for i in plain})
-        # As lists, padded so that any byte can be looked up from any state.
-        self.base, self.value = self.trie.base.tolist(), self.trie.value.tolist()
-        self.check = self.trie.check.tolist() + [-1] * 257
-        self.log = [self.score.get(i, 0.0) for i in self.value]
+        # Padded so that any byte can be looked up from any state.
+        self.base, self.value = np.array(self.trie.base), np.array(self.trie.value)
+        self.check = np.r_[np.array(self.trie.check), np.full(257, -1)]
+        self.log = np.array([self.score.get(i, 0.0) for i in self.trie.value])
         self.spelled = min(self.score.values()) - BYTE_PENALTY
-        self.known: dict[str, bytes] = {}
-        self.aged: dict[str, bytes] = {}
-
-    def best_pieces(self, word: str) -> list[int]:
-        """The most likely pieces of a word with its leading spaces."""
-        data = word.encode("utf-8", "surrogatepass")
-        size = len(data)
-        score, came, piece = [-math.inf] * (size + 1), [0] * (size + 1), [-1] * (size + 1)
-        score[0] = 0.0
-        base, check, value, log = self.base, self.check, self.value, self.log
-        for start in range(size):
-            total = score[start]
-            if total == -math.inf:
-                continue
-            state, end = 0, start
-            for byte in data[start:]:  # as DoubleArrayTrie.matches, without a call per entry
-                to = base[state] + byte + 1
-                if check[to] != state:
-                    break
-                state = to
-                end += 1
-                if value[state] >= 0 and total + log[state] > score[end]:
-                    score[end], came[end], piece[end] = total + log[state], start, value[state]
-            end = start + 1
-            while end < size and data[end] & 0xC0 == 0x80:
-                end += 1
-            if total + self.spelled > score[end]:
-                score[end], came[end], piece[end] = total + self.spelled, start, -1
-        ids: list[int] = []
-        end = len(data)
-        while end:
-            start = came[end]
-            ids += [piece[end]] if piece[end] >= 0 else [self.bytes[b] for b in reversed(data[start:end])]
-            end = start
-        return ids[::-1]
-
-    def _find(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= MEMORY:
-                self.known, self.aged = {}, self.known
-            found = self.aged.get(word) or array("i", self.best_pieces(word)).tobytes()
-            self.known[word] = found
-        return found
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as 32-bit integers."""
-        if not text:
-            return b""
-        if "  " in text or "\0" in text or text[0] == " " or text[-1] == " ":
-            words = _WORDS.findall(" " + text)
-        else:  # the same words, faster
-            words = f" {text}".replace(" ", "\0 ").split("\0")[1:]
-        known = self.known.get
-        return b"".join([known(word) or self._find(word) for word in words])
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of ids made by ``encode``."""
-        return b"".join(map(self.text.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+        self.byte_ids = np.array([self.bytes[b] for b in range(256)], np.int32)
+        self.text_ends = np.cumsum([len(t) for t in self.text])
+        self.text_bytes = np.frombuffer(b"".join(self.text), np.uint8)
+
+    def _pieces(self, data: np.ndarray, until: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """(start, end, piece, score) of every piece that begins at one of ``starts``."""
+        at, state, size, found = starts, np.zeros(len(starts), np.int64), 0, []
+        while len(at):
+            inside = at + size < until[at]
+            at, state = at[inside], state[inside]
+            to = self.base[state] + data[at + size] + 1
+            inside = self.check[to] == state
+            at, state, size = at[inside], to[inside], size + 1
+            whole = self.value[state] >= 0
+            found.append((at[whole], at[whole] + size, self.value[state[whole]], self.log[state[whole]]))
+        start, end, piece, log = (np.concatenate(c) for c in zip(*found, strict=True))
+        # A character that is no piece of its own can be spelled in bytes.
+        after = np.zeros(len(data), np.int64)
+        after[starts] = np.r_[starts[1:], len(data)]
+        after[start[end == after[start]]] = 0
+        spelled = np.flatnonzero(after)
+        return [np.r_[start, spelled], np.r_[end, after[spelled]], np.r_[piece, np.full(len(spelled), -1)],
+                np.r_[log, np.full(len(spelled), self.spelled)]]
+
+    def best_pieces(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The most likely pieces of the words in ``data``, and where those of each word end.
+
+        Word i takes the bytes up to ``ends[i]``; no word is empty.
+        """
+        first = np.r_[0, ends[:-1]]
+        begin, until = np.repeat(first, ends - first), np.repeat(ends, ends - first)
+        lead = data & 0xC0 != 0x80
+        lead[first] = True
+        start, end, piece, log = self._pieces(data, until, np.flatnonzero(lead))
+        # For each byte the best sum of pieces that end with it, and the last of them.
+        best, came, last = np.full(len(data), -np.inf), np.zeros(len(data), np.int64), np.full(len(data), -1)
+        depth = start - begin[start]
+        order = np.argsort(depth.astype(np.uint16) if depth.max() < 2 ** 16 else depth, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+            # The same depth in all words: no two of these pieces end in one place.
+            at, to = start[some], end[some] - 1
+            total = log[some] + (best[at - 1] if depth[some[0]] else 0.0)
+            better = total > best[to]
+            some, to = some[better], to[better]
+            best[to], came[to], last[to] = total[better], start[some], piece[some]
+        used, at = np.zeros(len(data), bool), ends - 1
+        while len(at):
+            used[at] = True
+            at = came[at][came[at] > begin[at]] - 1
+        at = np.flatnonzero(used)
+        spelled = last[at] < 0
+        sizes = np.where(spelled, at - came[at] + 1, 1)
+        byte = np.repeat(came[at] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+        ids = np.where(np.repeat(spelled, sizes), self.byte_ids[data[byte]], np.repeat(last[at], sizes))
+        return ids.astype(np.int32), np.cumsum(sizes)[np.searchsorted(at, ends) - 1]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where those of each text end."""
+        some = pc.not_equal(texts, "").to_numpy(zero_copy_only=False)
+        data, first = marked_bytes(texts.filter(pa.array(some)), " ")
+        # Spaces go with the word after them.
+        start = data == 32
+        start[1:] &= data[:-1] != 32
+        start[first[:-1]] = True
+        starts = np.flatnonzero(start)
+        codes, words = numbered_words(data, starts)
+        offsets = np.frombuffer(words.buffers()[1], np.int32)[:len(words) + 1]
+        known = np.frombuffer(words.buffers()[2] or b"", np.uint8)
+        ids, ends, done = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], 0
+        cuts = np.flatnonzero(np.diff(offsets[1:] // SEARCHED)) + 1
+        for low, high in zip([0, *cuts], [*cuts, len(words)], strict=True):
+            if high > low:
+                found, until = self.best_pieces(known[offsets[low]:offsets[high]],
+                                                offsets[low + 1:high + 1].astype(np.int64) - offsets[low])
+                ids.append(found)
+                ends.append(until + done)
+                done += len(found)
+        flat, sizes = gathered(np.concatenate(ids), np.concatenate(ends), codes)
+        counts = np.zeros(len(texts), np.int64)
+        counts[some] = np.diff(np.r_[0, np.cumsum(sizes)][np.searchsorted(starts, first)])
+        return flat, np.cumsum(counts)
+
+    def encoded_lists(self, texts: pa.Array) -> pa.Array:
+        ids, ends = self.encode(texts)
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), pa.array(ids))
+
+    def decoded_lists(self, lists: pa.Array) -> pa.Array:
+        return self.decode(lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy()))
+
+    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The texts of ids made by ``encode``."""
+        data, sizes = gathered(self.text_bytes, self.text_ends, ids)
+        until = np.r_[0, np.cumsum(sizes)][np.r_[0, ends]]
+        keep = np.ones(len(data), bool)
+        keep[until[:-1][np.diff(until) > 0]] = False  # the space put before each text
+        until -= np.r_[0, np.cumsum(np.diff(until) > 0)]
+        return pa.Array.from_buffers(pa.string(), len(ends), [
+            None, pa.py_buffer(until.astype(np.int32)), pa.py_buffer(data[keep])])
 
 
 _models: dict[str, PieceModel] = {}
@@ -188,15 +230,15 @@ def load_model(path: str) -> PieceModel:
     return _models[path]
 
 
+def _joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
+    return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
 def encode_pieces(path: str, text_col: str = "text") -> Column:
     """Column with the piece ids of each text."""
     @F.arrow_udf("array<int>")
     def run(texts: pa.Array) -> pa.Array:
-        model = load_model(path)
-        found = [model.encode(t.as_py()) for t in texts]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(found), np.int32)))
+        return _joined([load_model(path).encoded_lists(part) for part in in_slices(texts)], pa.list_(pa.int32()))
 
     return run(text_of(text_col))
 
@@ -205,10 +247,7 @@ def decode_pieces(path: str, ids: Column) -> Column:
     """Column with the text of each array of piece ids."""
     @F.arrow_udf("string")
     def run(lists: pa.Array) -> pa.Array:
-        model = load_model(path)
-        flat, ends = lists.flatten().to_numpy(), np.cumsum(lists.value_lengths().to_numpy())
-        return pa.array([model.decode(part.tolist()) for part in np.split(flat, ends)[:-1]],
-                        pa.string())
+        return _joined([load_model(path).decoded_lists(part) for part in in_slices(lists)], pa.string())
 
     return run(ids)
 
