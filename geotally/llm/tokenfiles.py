@@ -17,104 +17,95 @@ empty table gives a file without rows.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geotally.llm.shared import text_of
+from geotally.llm.wordtable import gathered, in_slices, marked_bytes, numbered_words
 
 #: Bits of the bitmap between two entries of its rank directory.
 RANK_BLOCK = 512
 #: A segment is closed at the first document end after so many tokens.
 SEGMENT_TOKENS = 1_000_000
-#: Encoded words in a worker's memory; when it is full, those not met again are given up.
-MEMORY = 600_000
-
 LEVEL = "struct<codes: binary, more: binary, ranks: binary>"
 SEGMENT = f"part int, segment int, ids array<long>, lengths array<long>, levels array<{LEVEL}>"
 
-#: Spacing that texts encoded from memory may not have: anything but single spaces,
-#: single line ends and empty lines between words.
-_ODD_SPACING = ["  ", "\n ", " \n", "\n\n\n", *(c for c in map(chr, range(0x3001))
-                                             if c.isspace() and c not in " \n")]
-#: Characters encoded at a time.
-SLICE = 4_000_000
+#: Distinct words, in bytes, that are encoded at a time.
+JOINED_BYTES = 1_000_000
 
 
-class WordMemory:
-    """Encodes whole texts, remembering the ids of words.
+class TextEncoder:
+    """Ids of whole texts, with each distinct word of a slice of texts encoded once.
 
-    The tokenizer never joins a character with a space or line end after it, so a
-    text with plain spacing has the ids of its words in turn, each with the space or
-    line end before it.  Other texts are encoded in one piece.
+    The tokenizer never joins a character with a space or line end after it, so a text
+    with plain spacing has the ids of its words in turn, each with the space or line end
+    before it.  Plain are single spaces, single line ends and empty lines between words.
+    Other texts, and those that hold a special token's string, are encoded in one piece.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings are ordinary text
         vocabulary = self.tokenizer.get_vocab()
         self.starts = {mark: np.zeros(max(vocabulary.values()) + 1, bool) for mark in " \n"}
         for token, number in vocabulary.items():
             self.starts[" "][number] = token.startswith("\u0120")  # how a space is written
         self.starts["\n"][self._ids("\n")] = True
-        self.known: dict[str, bytes] = {}
-        self.aged: dict[str, bytes] = {}
+        white = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.odd = "|".join(["^ ", "  ", "\n ", " \n", "\n\n\n", "^\n\n", "\n\n$", " $", f"[{white}]",
+                             *(re.escape(t) for t in special)])
 
     def _ids(self, text: str) -> np.ndarray:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(found[0].ids, "<u4")
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words in two joined texts, cut where a space or line end begins."""
-        again = words & self.aged.keys()
-        self.known.update(zip(again, map(self.aged.__getitem__, again), strict=True))
-        words = words - again
-        self.known |= {"": self._ids(" ").tobytes(), "\n": self._ids("\n").tobytes()}
-        lines = [w for w in words if w[:1] == "\n" and w != "\n"]
-        plain = [w for w in words if w and w[0] != "\n"]
-        for mark, new, text in (("\n", lines, "".join(lines)), (" ", plain, " " + " ".join(plain))):
-            if new:
-                ids = self._ids(text)
-                cuts = [*(4 * np.flatnonzero(self.starts[mark][ids])).tolist(), 4 * len(ids)]
-                data = ids.tobytes()
-                self.known.update(zip(new, map(data.__getitem__, map(slice, cuts, cuts[1:])),
-                                      strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+        return np.array(found[0].ids, np.uint32)
+
+    def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in a row, and where those of each word end."""
+        lines = pc.starts_with(words, "\n").to_numpy(zero_copy_only=False)
+        ids, sizes, done = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for mark, some in (("\n", np.flatnonzero(lines)), (" ", np.flatnonzero(~lines))):
+            length = np.cumsum(pc.binary_length(words).to_numpy()[some].astype(np.int64))
+            for part in np.split(some, np.flatnonzero(np.diff(length // JOINED_BYTES)) + 1):
+                if len(part):  # joined words are cut where a space or line end begins
+                    found = self._ids(b"".join(words.take(pa.array(part)).to_pylist()).decode())
+                    cuts = np.flatnonzero(self.starts[mark][found])
+                    ids.append(found)
+                    sizes.append(np.diff(np.r_[cuts, len(found)]))
+                    done.append(part)
+        order = np.concatenate(done)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        ends = np.cumsum(np.concatenate(sizes))
+        flat, sizes = gathered(np.concatenate(ids), ends, place)
+        return flat, np.cumsum(sizes)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        split = [None if text.endswith("\n\n") or any(map(f"\n{text}".__contains__, _ODD_SPACING))
-                 else f"\n{text}".replace("\n", " \n").split(" ")[1:] for text in texts]
-        words = set().union(*filter(None, split))
-        if new := words - self.known.keys():
-            if len(self.known) + len(new) > MEMORY:
-                self.known, self.aged, new = {}, self.known, words
-            self._learn(new)
-        find = self.known.__getitem__
+        odd = pc.match_substring_regex(texts, self.odd).to_numpy(zero_copy_only=False)
+        plain = texts.filter(pa.array(~odd))
+        data, first = marked_bytes(plain, "\n")
+        starts = np.flatnonzero((data == 32) | (data == 10))
+        codes, words = numbered_words(data, starts)
+        ids, sizes = gathered(*self._word_ids(words), codes)
+        ends = np.r_[0, np.cumsum(sizes)][np.searchsorted(starts, first)]
+        ids = ids.astype("<u4").tobytes()
         # The line end put before each text is cut off again.
-        return [self._ids(text).tobytes() if parts is None else b"".join(map(find, parts))[4:]
-                for text, parts in zip(texts, split, strict=True)]
-
-
-_memories: dict[str, WordMemory] = {}
+        found = (ids[4 * low + 4:4 * high] for low, high in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True))
+        return [self._ids(text.as_py()).astype("<u4").tobytes() if whole else next(found)
+                for text, whole in zip(texts, odd.tolist(), strict=True)]
 
 
-def _slices(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in runs of bounded size."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text.as_py())
-        size += len(held[-1])
-        if size >= SLICE:
-            yield held
-            held, size = [], 0
-    yield held
+_encoders: dict[str, TextEncoder] = {}
 
 
 def pack(ids: np.ndarray) -> list[dict[str, bytes]]:
@@ -164,9 +155,9 @@ def _segments(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], It
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, segment = TaskContext.get().partitionId(), 0
-        if path not in _memories:
-            _memories[path] = WordMemory(path)
-        encode = _memories[path].encode
+        if path not in _encoders:
+            _encoders[path] = TextEncoder(path)
+        encode = _encoders[path].encode
         schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()),
                             ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
                             ("levels", pa.list_(pa.struct([(n, pa.binary()) for n in
@@ -180,7 +171,7 @@ def _segments(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 "lengths": [len(h) // 4 for h in held], "levels": pack(tokens)}], schema)
 
         for batch in batches:
-            encoded = chain.from_iterable(map(encode, _slices(batch.column("text"))))
+            encoded = chain.from_iterable(map(encode, in_slices(batch.column("text"))))
             for key, tokens in zip(batch.column("id").to_pylist(), encoded, strict=True):
                 ids.append(key)
                 held.append(tokens + end)

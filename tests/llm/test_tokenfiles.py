@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -32,7 +33,6 @@ def test_documents_come_back_as_encoded(spark, scratch, vocabulary, monkeypatch)
     docs = docs.selectExpr("*", "1 as id", "2 as part").union(docs.selectExpr("*", "1", "2").where("doc_id < 3"))
     tokenfiles.write_token_files(docs, scratch + "/t", vocabulary)
     known = Tokenizer.from_file(vocabulary)
-    known.encode_special_tokens = True
     rows = sorted((r.doc_id, known.encode(r.text or "", add_special_tokens=False).ids + [0])
                   for r in docs.collect())
     got = sorted(tokenfiles.read_documents(spark, scratch + "/t").collect(), key=lambda r: r.start)
@@ -57,10 +57,13 @@ def test_empty_table_and_null_ids(spark, scratch, vocabulary):
     assert got == {(None, 0, 1), (4, 1, 2)}
 
 
-def test_words_beyond_the_memory_are_encoded(monkeypatch, vocabulary):
-    # More distinct words in one text than are remembered, some of them known before.
-    monkeypatch.setattr(tokenfiles, "MEMORY", 3)
-    memory, plain = tokenfiles.WordMemory(vocabulary), Tokenizer.from_file(vocabulary)
-    for text in ("ab cd ef", "ab cd gh ij kl", "kl ab\nmn op."):
-        ids = np.frombuffer(memory.encode([text])[0], "<u4").tolist()
-        assert ids == plain.encode(text, add_special_tokens=False).ids
+def test_ids_are_those_of_the_library(monkeypatch, vocabulary):
+    """Plain and odd texts, and special tokens, which the library finds in texts by default."""
+    monkeypatch.setattr(tokenfiles, "JOINED_BYTES", 40)
+    encoder, plain = tokenfiles.TextEncoder(vocabulary), Tokenizer.from_file(vocabulary)
+    texts = ["see <|endoftext|> here", "ab cd ef", "ab cd gh\n\nij kl", "kl ab\nmn op.", "東京 é", "", "\n", "a\n",
+             *SPACINGS, *[prose(i, 30) for i in range(20)]]
+    got = encoder.encode(pa.array(texts))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(got[0]) == 4 * 4
