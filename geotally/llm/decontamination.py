@@ -5,7 +5,13 @@ placeholders, so that a question asked again with other figures or people still
 has the same template.  A capitalised word that starts a sentence may be a name or not,
 so it is read both ways.  Templates are cut into windows of five words; windows of
 documents and benchmark items meet in a hash join.  An item is suspected in a
-document when matching windows cover at least 0.8 of its words.
+document when matching windows cover at least 0.8 of its words.  An item of fewer than
+five words is looked for whole and word for word.  Characters of scripts that are
+written without spaces count as words.
+
+Most documents need no windows.  An item that is covered so far lends the document all
+but a fifth of its words, so of its least common ones some must occur there.  Only
+documents with enough of these clues go on.
 
 Suspected pairs go through a slot check: the values behind the placeholders of
 matching windows are paired up, and each value of the item must stand for one
@@ -14,14 +20,16 @@ occurrence that passes is enough, whatever else the document holds: windows are
 checked at each exact alignment of item and document, at neighbouring alignments
 together (words were put in or left out), and over the whole document.
 
-Null and empty texts match nothing, nor do items of fewer than five words, which
-identify no text.  Repeated rows give repeated findings only through their ids: one
-row per document id and item.  Empty tables give an empty result.
+Null and empty texts match nothing.  Findings are one row per document and item;
+repeated rows of a document give no further ones.  Rows with a null id are told apart by
+their texts.  Empty tables give an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotally.llm.shared import let, stored, text_of
@@ -37,6 +45,9 @@ SHIFTED = 8
 #: Most benchmark windows that are broadcast; more are joined by a shuffle.
 BROADCAST_WINDOWS = 1_000_000
 
+#: Clues that a document needs beside those that an item may lack.
+CLUES = 4
+
 #: Mark of a capitalised word that may be a name; a private-use character.
 MAYBE = "\ue000"
 
@@ -45,13 +56,25 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hours minutes
          "liters litres dollars cents euros percent degrees").split()
 
 
+#: Scripts without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+
+
+def _spaced(text: Column) -> Column:
+    """``text`` with spaces around characters that are words of their own."""
+    return F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+
+
 def words(text: Column) -> Column:
-    """Words of a text; numbers keep their inner marks, names start with '@' or MAYBE."""
+    """Words of a text; numbers keep their inner marks, names start with '@' or MAYBE.
+
+    Letters that follow a digit are a new word: '5kg' reads as '5 kg'.
+    """
     named = F.regexp_replace(F.translate(text, MAYBE, " "), r"(?<=[\p{Ll}\p{Nd},;] )(?=\p{Lu}\p{Ll})", "@")
     named = F.regexp_replace(named, r"(?<![\p{L}\p{Nd}@])(?=\p{Lu}\p{Ll})", MAYBE)
     other = rf"[^\p{{L}}\p{{Nd}}\s@{MAYBE}]+"
-    bare = F.regexp_replace(named, rf"(?<!\p{{Nd}}){other}|{other}(?!\p{{Nd}})", " ")
-    return F.split(F.trim(F.lower(F.regexp_replace(bare, r"\s+", " "))), " ")
+    bare = F.regexp_replace(named, rf"(?<!\p{{Nd}}){other}|{other}(?!\p{{Nd}})|(?<=\p{{Nd}})(?=\p{{L}})", " ")
+    return F.split(F.trim(F.lower(F.regexp_replace(_spaced(bare), r"\s+", " "))), " ")
 
 
 def templates(spoken: Column) -> Column:
@@ -68,28 +91,70 @@ def templates(spoken: Column) -> Column:
         F.split(F.regexp_replace(known, rf"{MAYBE}[^ ]+", "#name"), " ")))
 
 
-def windows(form: Column) -> Column:
-    """Hashes of all runs of WINDOW words."""
-    return let(form, lambda known: F.when(F.size(known) >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(known) - WINDOW + 1, F.lit(1))),
-        lambda i: F.xxhash64(F.slice(known, i, WINDOW)))))
+def windows(form: Column, size: int = WINDOW) -> Column:
+    """Hashes of all runs of ``size`` words."""
+    return let(form, lambda known: F.when(F.size(known) >= size, F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(known) - size + 1, F.lit(1))),
+        lambda i: F.xxhash64(F.lit(size), F.slice(known, i, size)))))
+
+
+def _plain(spoken: Column) -> Column:
+    """Words without the marks of names."""
+    return F.transform(spoken, lambda word: F.translate(word, f"@{MAYBE}", ""))
 
 
-def _slots(rows: DataFrame) -> DataFrame:
-    """Windows of ``rows`` (id, spoken) with the values behind their placeholders."""
-    rows = rows.select("id", "spoken", F.explode(templates(F.col("spoken"))).alias("form"))
-    value = let(F.transform("spoken", lambda word: F.translate(word, f"@{MAYBE}", "")), lambda spoken: F.transform(
+def _slots(rows: DataFrame, short: Sequence[int]) -> DataFrame:
+    """Windows of ``rows`` (id, spoken) with the values behind their placeholders.
+
+    Windows of the sizes in ``short`` hold the words as they are.
+    """
+    forms = rows.select("id", "spoken", F.explode(templates(F.col("spoken"))).alias("form"))
+    value = let(_plain(F.col("spoken")), lambda spoken: F.transform(
         "form", lambda word, i: F.when(word.startswith("#"), F.get(spoken, i))))
-    return (rows.withColumn("value", value)
-            .select("*", F.posexplode(windows(F.col("form"))).alias("at", "window"))
-            .select("id", "at", "window", F.slice("value", F.col("at") + 1, WINDOW).alias("value"))
-            .distinct())
+    found = (forms.withColumn("value", value)
+             .select("*", F.posexplode(windows(F.col("form"))).alias("at", "window"))
+             .select("id", "at", "window", F.slice("value", F.col("at") + 1, WINDOW).alias("value")))
+    for size in short:
+        found = found.unionByName(rows.select(
+            "id", F.posexplode(windows(_plain(F.col("spoken")), size)).alias("at", "window"),
+            F.array().cast("array<string>").alias("value")))
+    return found.distinct()
 
 
-def _covered(places: Column) -> Column:
-    """Number of words under the windows at ``places``."""
-    return F.size(F.array_distinct(F.flatten(F.transform(
-        places, lambda p: F.sequence(p, p + WINDOW - 1)))))
+def _clues(items: DataFrame) -> DataFrame:
+    """(item, word, needed): a document with the item has ``needed`` of its listed words.
+
+    An item without enough plain words has the empty word, which every document has.
+    """
+    certain = F.when(F.col("size") < WINDOW, _plain(F.col("spoken"))).otherwise(templates(F.col("spoken"))[1])
+    plain = F.filter(F.array_distinct(certain), lambda word: word.rlike(r"^\p{L}+$"))
+    lacking = F.when(F.col("size") < WINDOW, 0).otherwise(
+        F.floor(F.col("size") * (1 - MIN_COVERED) + 0.001)).cast("int")
+    known = items.select(F.col("id").alias("item"), lacking.alias("lacking"), F.explode_outer(plain).alias("word"))
+    common = F.count("word").over(Window.partitionBy("word"))
+    rarest = Window.partitionBy("item").orderBy(F.isnull("word"), "common", F.desc(F.length("word")), "word")
+    rare = (known.withColumn("common", common).withColumn("rank", F.row_number().over(rarest))
+            .where(F.col("rank") <= F.col("lacking") + CLUES))
+    needed = F.count("word").over(Window.partitionBy("item")) - F.col("lacking")
+    return (rare.withColumn("needed", needed).where((F.col("needed") > 0) | (F.col("rank") == 1))
+            .select("item", F.when(F.col("needed") > 0, F.col("word")).otherwise("").alias("word"),
+                    F.greatest("needed", F.lit(1)).alias("needed")))
+
+
+def _with_clues(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """The ids of ``texts`` (id, text) that have enough clues of some item."""
+    runs = F.split(F.lower(_spaced(F.col("text"))), r"\P{L}+")
+    seen = texts.select("id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), runs))).alias("word"))
+    return (seen.join(bounded_broadcast(_clues(items), BROADCAST_WINDOWS), "word")
+            .groupBy("id", "item").agg(F.count(F.lit(1)).alias("clues"), F.first("needed").alias("needed"))
+            .where("clues >= needed").select("id").distinct())
+
+
+def _covered(places: Column, size: Column) -> Column:
+    """Share of an item's ``size`` words that the windows at ``places`` cover."""
+    covered = F.size(F.array_distinct(F.flatten(F.transform(
+        places, lambda p: F.sequence(p, p + F.least(size, F.lit(WINDOW)) - 1)))))
+    return covered / size
 
 
 def _bindings(matches: DataFrame) -> DataFrame:
@@ -112,43 +177,63 @@ def _bindings(matches: DataFrame) -> DataFrame:
             .groupBy("id", "item", "size", "scope")
             .agg(F.collect_set("fact.place").alias("places"), F.count("fact.item_value").alias("pairs"),
                  F.size(F.collect_set("fact.item_value")).alias("bound"))
-            .where(_covered(F.col("places")) / F.col("size") >= MIN_COVERED)
+            .where(_covered(F.col("places"), F.col("size")) >= MIN_COVERED)
             .groupBy("id", "item").agg(F.max(F.when(F.col("pairs") == 0, 1.0).otherwise(
                 F.col("bound") / F.col("pairs"))).alias("consistent")))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
-               text_col: str = "text", item_col: str = "item_id",
-               item_text_col: str = "text") -> DataFrame:
-    """(id, item id, covered, consistent) for each item found in a document."""
+def _key(id_col: str, text_col: str) -> Column:
+    """What tells documents apart: their id, and their text where ids are null or repeated."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
+
+
+def _find(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str,
+          item_text_col: str) -> DataFrame:
+    """``find_leaks`` with the key of each document in place of its id."""
     items = benchmark.select(F.col(item_col).alias("id"), words(text_of(item_text_col)).alias("spoken"))
-    sizes = items.select(F.col("id").alias("item"), F.size("spoken").alias("size"))
-    targets = bounded_broadcast(_slots(items).select(
+    items = stored(items.where(F.col("spoken")[0] != "").withColumn("size", F.size("spoken")), "decontamination")
+    sizes = items.select(F.col("id").alias("item"), "size")
+    short = sorted(r["size"] for r in items.where(F.col("size") < WINDOW).select("size").distinct().collect())
+    parts = _slots(items.where(F.col("size") >= WINDOW), [])
+    for size in short:
+        parts = parts.unionByName(_slots(items.where(F.col("size") == size), [size]))
+    targets = bounded_broadcast(parts.select(
         F.col("id").alias("item"), F.col("at").alias("item_at"), "window",
         F.col("value").alias("item_value")), BROADCAST_WINDOWS)
 
-    texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    seen = texts.select("id", F.explode(let(templates(words(F.col("text"))), lambda forms: F.array_union(
-        windows(forms[0]), windows(forms[1])))).alias("window"))
+    # Stored ids have a known size, by which Spark picks the kind of join.
+    texts = docs.select(_key(id_col, text_col).alias("id"), text_of(text_col).alias("text"))
+    likely = texts.join(stored(_with_clues(texts, items), "decontamination"), "id", "left_semi")
+    seen = likely.select("id", F.explode(let(words(F.col("text")), lambda spoken: let(
+        templates(spoken), lambda forms: F.array_distinct(F.flatten(F.array_compact(F.array(
+            windows(forms[0]), windows(forms[1]), *(windows(_plain(spoken), size) for size in short))))))))
+        .alias("window"))
     matched = (seen.join(targets.select("window", "item", "item_at"), "window")
                .groupBy("id", "item").agg(F.collect_set("item_at").alias("places")))
     suspects = stored(
         matched.join(sizes, "item").select(
-            "id", "item", "size", (_covered(F.col("places")) / F.col("size")).alias("covered"))
+            "id", "item", "size", _covered(F.col("places"), F.col("size")).alias("covered"))
         .where(F.col("covered") >= MIN_COVERED), "decontamination")
 
-    # Stored suspects have a known size, by which Spark picks the kind of join.
     again = texts.join(suspects.select("id").distinct(), "id", "left_semi")
-    values = _slots(again.select("id", words(F.col("text")).alias("spoken")))
+    values = _slots(again.select("id", words(F.col("text")).alias("spoken")), short)
     bound = _bindings(values.join(targets, "window").join(suspects, ["id", "item"]))
     return (suspects.join(bound, ["id", "item"])
             .where(F.col("consistent") >= MIN_CONSISTENT)
-            .select(F.col("id").alias(id_col), F.col("item").alias(item_col), "covered", "consistent"))
+            .select("id", F.col("item").alias(item_col), "covered", "consistent"))
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
+               text_col: str = "text", item_col: str = "item_id",
+               item_text_col: str = "text") -> DataFrame:
+    """(id, item id, covered, consistent) for each item found in a document."""
+    found = _find(docs, benchmark, id_col, text_col, item_col, item_text_col)
+    return found.select(F.col("id.id").alias(id_col), item_col, "covered", "consistent")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    leaked = stored(find_leaks(docs, benchmark, id_col, text_col).select(id_col).distinct(),
-                    "decontamination")
-    return docs.join(leaked, id_col, "left_anti").select(*docs.columns)
+    found = _find(docs, benchmark, id_col, text_col, "item_id", "text")
+    leaked = stored(found.select(F.col("id").alias("_key")).distinct(), "decontamination")
+    return docs.withColumn("_key", _key(id_col, text_col)).join(leaked, "_key", "left_anti").select(*docs.columns)
