@@ -82,12 +82,3 @@ def persons(c: str | Column) -> Column:
     return (F.when(t == "-", F.lit(0).cast("bigint"))
             .when(t.rlike(COUNT_PATTERN),
                   F.regexp_replace(t, ",", "").try_cast("bigint")))
-
-
-def json_array_size(body: str | Column) -> Column:
-    """Number of elements when the text parses as a JSON array, else null.
-
-    ``json_array_length`` is null for text that is not a JSON array, which
-    includes cut-off bodies, objects and null.
-    """
-    return F.json_array_length(_col(body))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geotally.functions.values import json_array_size
-from geotally.operators.harvest import COUNTY_LIST, RECORDS_TYPE, SUBDIVISIONS
+from geotally.functions.jsonrecords import json_array_size, json_records
+from geotally.operators.harvest import COUNTY_LIST, SUBDIVISIONS
 from geotally.session import checkpoint_root
 
 
@@ -152,8 +152,8 @@ def completion_entries(stream: DataFrame) -> DataFrame:
     request = F.struct(F.lit("request").alias("kind"), key.alias("key"),
                        outcome.alias("outcome"), order.alias("order"))
     listed_ok = (F.col("geo_for") == COUNTY_LIST) & F.col("error").isNull()
-    listed_codes = F.when(listed_ok, F.transform(F.from_json("body", RECORDS_TYPE),
-                                                 lambda o: o["county"]))
+    listed_codes = F.when(listed_ok, F.transform(
+        F.filter(json_records("body"), lambda o: o.isNotNull()), lambda o: o["county"]))
     listed = F.transform(
         F.coalesce(listed_codes, F.array().cast("array<string>")),
         lambda c: F.struct(F.lit("listed").alias("kind"), c.alias("key"),

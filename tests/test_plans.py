@@ -5,7 +5,7 @@ import pytest
 from geotally.__main__ import jobs
 
 #: Jobs that parse answer bodies with Python (exact number text).
-PYTHON_JOBS = {"response_records", "survey_from_landing", "landed_vs_extract"}
+PYTHON_JOBS = set()
 #: Jobs that write tables or run streams when called.
 SIDE_EFFECT_JOBS = {"survey_validate_quarantine", "yearbook_validate", "sink_csv",
                     "sink_parquet", "landing_progress_by_hour", "harvest_completion_stream"}
