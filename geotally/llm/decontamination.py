@@ -46,7 +46,7 @@ SHIFTED = 8
 BROADCAST_WINDOWS = 1_000_000
 
 #: Clues that a document needs beside those that an item may lack.
-CLUES = 4
+CLUES = 12
 
 #: Mark of a capitalised word that may be a name; a private-use character.
 MAYBE = "\ue000"
@@ -56,8 +56,10 @@ UNITS = ("mm cm m km in ft yd mi mg g kg lb oz ml l s sec min h hr hours minutes
          "liters litres dollars cents euros percent degrees").split()
 
 
-#: Scripts without spaces between words.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Scripts without spaces between words: Thai and Lao, Burmese, Khmer, then Chinese and Japanese.
+#: Ranges are much faster to test than script names.
+UNSPACED = (r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u2FDF\u3005-\u3007\u3040-\u30FF\u31F0-\u31FF"
+            r"\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]")
 
 
 def _spaced(text: Column) -> Column:
@@ -122,7 +124,7 @@ def _slots(rows: DataFrame, short: Sequence[int]) -> DataFrame:
 
 
 def _clues(items: DataFrame) -> DataFrame:
-    """(item, word, needed): a document with the item has ``needed`` of its listed words.
+    """(item, word, bit, needed): a document with the item has words with ``needed`` bits.
 
     An item without enough plain words has the empty word, which every document has.
     """
@@ -135,18 +137,21 @@ def _clues(items: DataFrame) -> DataFrame:
     rarest = Window.partitionBy("item").orderBy(F.isnull("word"), "common", F.desc(F.length("word")), "word")
     rare = (known.withColumn("common", common).withColumn("rank", F.row_number().over(rarest))
             .where(F.col("rank") <= F.col("lacking") + CLUES))
-    needed = F.count("word").over(Window.partitionBy("item")) - F.col("lacking")
-    return (rare.withColumn("needed", needed).where((F.col("needed") > 0) | (F.col("rank") == 1))
-            .select("item", F.when(F.col("needed") > 0, F.col("word")).otherwise("").alias("word"),
-                    F.greatest("needed", F.lit(1)).alias("needed")))
+    listed = F.count("word").over(Window.partitionBy("item"))
+    needed = F.greatest(listed - F.col("lacking"), F.lit(1))
+    # Found words are counted as bits; words of a long item share bits, so fewer are needed.
+    return (rare.withColumn("enough", listed > F.col("lacking")).where(F.col("enough") | (F.col("rank") == 1))
+            .select("item", F.when(F.col("enough"), F.col("word")).otherwise("").alias("word"),
+                    F.call_function("shiftleft", F.lit(1).cast("long"), F.col("rank") % 63).alias("bit"),
+                    F.ceil(needed / F.ceil(listed / 63)).alias("needed")))
 
 
 def _with_clues(texts: DataFrame, items: DataFrame) -> DataFrame:
     """The ids of ``texts`` (id, text) that have enough clues of some item."""
     runs = F.split(F.lower(_spaced(F.col("text"))), r"\P{L}+")
-    seen = texts.select("id", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), runs))).alias("word"))
+    seen = texts.select("id", F.explode(F.concat(F.array(F.lit("")), runs)).alias("word"))
     return (seen.join(bounded_broadcast(_clues(items), BROADCAST_WINDOWS), "word")
-            .groupBy("id", "item").agg(F.count(F.lit(1)).alias("clues"), F.first("needed").alias("needed"))
+            .groupBy("id", "item").agg(F.bit_count(F.bit_or("bit")).alias("clues"), F.max("needed").alias("needed"))
             .where("clues >= needed").select("id").distinct())
 
 
@@ -205,8 +210,8 @@ def _find(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, ite
     texts = docs.select(_key(id_col, text_col).alias("id"), text_of(text_col).alias("text"))
     likely = texts.join(stored(_with_clues(texts, items), "decontamination"), "id", "left_semi")
     seen = likely.select("id", F.explode(let(words(F.col("text")), lambda spoken: let(
-        templates(spoken), lambda forms: F.array_distinct(F.flatten(F.array_compact(F.array(
-            windows(forms[0]), windows(forms[1]), *(windows(_plain(spoken), size) for size in short))))))))
+        templates(spoken), lambda forms: F.flatten(F.array_compact(F.array(
+            windows(forms[0]), windows(forms[1]), *(windows(_plain(spoken), size) for size in short)))))))
         .alias("window"))
     matched = (seen.join(targets.select("window", "item", "item_at"), "window")
                .groupBy("id", "item").agg(F.collect_set("item_at").alias("places")))
