@@ -143,7 +143,7 @@ def _clues(items: DataFrame) -> DataFrame:
     return (rare.withColumn("enough", listed > F.col("lacking")).where(F.col("enough") | (F.col("rank") == 1))
             .select("item", F.when(F.col("enough"), F.col("word")).otherwise("").alias("word"),
                     F.call_function("shiftleft", F.lit(1).cast("long"), F.col("rank") % 63).alias("bit"),
-                    F.ceil(needed / F.ceil(listed / 63)).alias("needed")))
+                    F.ceil(needed / F.greatest(F.ceil(listed / 63), F.lit(1))).alias("needed")))
 
 
 def _with_clues(texts: DataFrame, items: DataFrame) -> DataFrame:

@@ -34,7 +34,6 @@ FIGURES = 10
 SIZE = WORD_BUCKETS + BINS * FIGURES
 RANK = 4
 SAMPLE_ROWS = 12_000
-FEATURES = "index array<int>, value array<float>"
 
 _CAPITALS = bytes(range(65, 91))
 _DIGITS = bytes(range(48, 58))
@@ -54,8 +53,8 @@ def _structure(text: str, words: list[str], counts: Counter, recorded: float) ->
             0.0 if np.isnan(recorded) else log(recorded)]
 
 
-def features(text: str, recorded: float) -> tuple[np.ndarray, np.ndarray]:
-    """Indices and values of a document's features; words share a length of one."""
+def features(text: str, recorded: float) -> np.ndarray:
+    """Indices of a document's features: its words, then its figures."""
     words = text.lower().split()
     counts = Counter(words)
     hashed = np.unique(np.fromiter((crc32(w.encode("utf-8", "surrogatepass")) % WORD_BUCKETS
@@ -63,10 +62,16 @@ def features(text: str, recorded: float) -> tuple[np.ndarray, np.ndarray]:
     figures = np.array(_structure(text, words, Counter(text.split()), recorded))
     # Square roots spread small shares, where most documents lie, over more bins.
     bins = np.minimum(BINS - 1, np.sqrt(figures) * BINS).astype(np.int32)
-    index = np.r_[hashed, WORD_BUCKETS + np.arange(FIGURES, dtype=np.int32) * BINS + bins]
-    value = np.r_[np.full(len(hashed), len(hashed) ** -0.5 if len(hashed) else 0),
-                  np.full(FIGURES, FIGURES ** -0.5)]
-    return index.astype(np.int32), value.astype(np.float32)
+    return np.r_[hashed, WORD_BUCKETS + np.arange(FIGURES) * BINS + bins].astype(np.uint16)
+
+
+def joined(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, index and value of all features; the words of a document share a length of one."""
+    sizes = np.array([len(index) for index in docs])
+    row, index = np.repeat(np.arange(len(docs)), sizes), np.concatenate(docs).astype(np.int32)
+    word = np.maximum(sizes - FIGURES, 1) ** -0.5
+    value = np.where(index < WORD_BUCKETS, word[row], FIGURES ** -0.5)
+    return row, index, value.astype(np.float32)
 
 
 @dataclass
@@ -85,16 +90,14 @@ class FactorizationMachine:
         linear = np.bincount(row, self.weight[index] * value, rows)
         return self.bias + linear + ((sums ** 2).sum(1) - squares) / 2, sums
 
-    def score(self, docs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def score(self, docs: list[np.ndarray]) -> np.ndarray:
         if not docs:
             return np.zeros(0)
-        row = np.repeat(np.arange(len(docs)), [len(i) for i, _ in docs])
-        margin, _ = self.margins(row, np.concatenate([i for i, _ in docs]),
-                                 np.concatenate([v for _, v in docs]), len(docs))
+        margin, _ = self.margins(*joined(docs), len(docs))
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12,
+def fit(docs: list[np.ndarray], labels: np.ndarray, epochs: int = 12,
         batch: int = 128, rate: float = 0.1, decay: float = 1e-5) -> FactorizationMachine:
     """Fit by AdaGrad on the logistic loss."""
     draw = np.random.default_rng(7)
@@ -107,9 +110,8 @@ def fit(docs: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: i
         for begin in range(0, len(docs), batch):
             chosen = order[begin:begin + batch]
             part = [docs[i] for i in chosen]
-            row = np.repeat(np.arange(len(part)), [len(i) for i, _ in part])
-            index = np.concatenate([i for i, _ in part])
-            value = np.concatenate([v for _, v in part]).astype(float)
+            row, index, value = joined(part)
+            value = value.astype(float)
             margin, sums = model.margins(row, index, value, len(part))
             error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[chosen])[row]
             seen, at = np.unique(index, return_inverse=True)
@@ -146,17 +148,16 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     """Fit the classifier on labelled documents outside the held-out fold."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [features(t, n) for t, n in zip(batch["text"], batch["length"], strict=True)]
-            yield pd.DataFrame({"id": batch["id"], "label": batch["label"],
-                                "index": [i for i, _ in found], "value": [v for _, v in found]})
+            found = [features(t, n).tobytes() for t, n in zip(batch["text"], batch["length"], strict=True)]
+            yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "index": found})
 
     docs = docs.select(id_col, text_col, length_col)
     sample = training_sample(docs, labels, label, id_col, held_out_fold(id_col), sample_rows)
     rows = sample.select(
         F.col(id_col).alias("id"), "label", text_of(text_col).alias("text"),
         F.col(length_col).cast("double").alias("length")).mapInPandas(
-            run, f"id long, label double, {FEATURES}").toPandas().sort_values("id")
-    return fit(list(zip(rows["index"], rows["value"], strict=True)), rows["label"].to_numpy())
+            run, "id long, label double, index binary").toPandas().sort_values("id")
+    return fit([np.frombuffer(index, np.uint16) for index in rows["index"]], rows["label"].to_numpy())
 
 
 def quality_score(spark, model: FactorizationMachine, text_col: str = "text",

@@ -18,7 +18,7 @@ def test_sum_of_squares_equals_all_pairs():
     draw = np.random.default_rng(1)
     model = quality.FactorizationMachine(0.3, draw.normal(size=quality.SIZE),
                                          draw.normal(size=(quality.SIZE, quality.RANK)))
-    index, value = quality.features("Some words, some WORDS!\nand more", 31.0)
+    _, index, value = quality.joined([quality.features("Some words, some WORDS!\nand more", 31.0)])
     x = value.astype(float)
     pairs = sum(model.factor[index[i]] @ model.factor[index[j]] * x[i] * x[j]
                 for i in range(len(x)) for j in range(i))
