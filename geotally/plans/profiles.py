@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geotally.operators import conform, profiling
+from geotally.outputs import run_folder
 from geotally.plans.sqlparts import (EXTRACT_A_ESTIMATES, EXTRACT_B_ESTIMATES, FIPS_WIDTH,
                                      SURVEY_KEYS, fips, total, typed)
 from geotally.sources.tables import read_table
@@ -69,6 +70,17 @@ def survey_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return profiling.survey_key_conflicts(_b(spark, folder))
 
 
+def distinct_places_by_span(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Places of either extract, and of both, for every span of survey years.
+
+    Stores one summary per extract and year under ``out`` and answers from these alone.
+    """
+    target = f"{run_folder(spark, 'distinct_places_by_span', out)}/places"
+    profiling.place_sketches({name: read_table(spark, folder, name) for name in ("extract_a", "extract_b")}).write.mode(
+        "overwrite").parquet(target)
+    return profiling.places_by_span(spark.read.parquet(target), "extract_a", "extract_b")
+
+
 def extract_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
     """Keys per year found in one extract only or in both."""
     return conform.extract_overlap_report(_a(spark, folder), _b(spark, folder))

@@ -18,12 +18,13 @@ def test_sum_of_squares_equals_all_pairs():
     draw = np.random.default_rng(1)
     model = quality.FactorizationMachine(0.3, draw.normal(size=quality.SIZE),
                                          draw.normal(size=(quality.SIZE, quality.RANK)))
-    _, index, value = quality.joined([quality.features("Some words, some WORDS!\nand more", 31.0)])
+    docs = [quality.features("Some words, some WORDS!\nand more", 31.0)]
+    _, index, value = quality.joined(docs)
     x = value.astype(float)
     pairs = sum(model.factor[index[i]] @ model.factor[index[j]] * x[i] * x[j]
                 for i in range(len(x)) for j in range(i))
     margin = model.bias + model.weight[index] @ x + pairs
-    assert model.score([(index, value)])[0] == pytest.approx(1 / (1 + np.exp(-margin)))
+    assert model.score(docs)[0] == pytest.approx(1 / (1 + np.exp(-margin)))
 
 
 def test_pairs_of_words_are_learned():
