@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotally.llm.shared import let, text_of
+from geotally.llm.shared import let, stored, text_of
 
 MIN_SITES = 5
 #: Sketches have 2**10 registers, a standard error of about 3 %.
@@ -24,6 +24,8 @@ SKETCH_LG = 10
 #: Estimates within this share of the threshold (over four standard errors) are
 #: counted exactly.
 NEAR = 0.15
+#: Parts that the copies of a frequent line are spread over.
+LINE_PARTS = 8
 #: All white space that can surround a line, such as the carriage return of CRLF texts.
 WHITE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
@@ -45,27 +47,39 @@ def spread_lines(docs: DataFrame, text_col: str = "text", site_col: str = "sourc
         F.explode(_lines(text_of(text_col))).alias("line"))
     hashed = lines.select("site", _bare(F.col("line")).alias("line")).where("line != ''").select(
         "site", F.xxhash64("line").alias("line_hash"))
-    estimates = hashed.groupBy("line_hash").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG)).alias("sites"))
     # At least one site either way, so that small thresholds have a band too.
     margin = max(1.0, NEAR * min_sites)
+    estimates = stored(hashed.groupBy("line_hash").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LG)).alias("sites"))
+        .where(F.col("sites") >= min_sites - margin), "line_dedup")
     clear = estimates.where(F.col("sites") > min_sites + margin)
-    near = estimates.where(F.abs(F.col("sites") - min_sites) <= margin).select("line_hash")
-    exact = (hashed.join(near, "line_hash", "left_semi").distinct()
+    near = estimates.where(F.col("sites") <= min_sites + margin)
+    exact = (_among(hashed, near, "site").distinct()
              .groupBy("line_hash").agg(F.count(F.lit(1)).alias("sites"))
              .where(F.col("sites") >= min_sites))
     return clear.unionByName(exact)
 
 
+def _among(lines: DataFrame, chosen: DataFrame, spread_by: str) -> DataFrame:
+    """The rows of ``lines`` whose hash is in ``chosen``.
+
+    Chosen lines are few and stored, so Spark sends them to the lines where their size
+    allows.  Where it does not, the copies of a frequent line meet in several tasks.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(LINE_PARTS)).cast("int")
+    parts = chosen.select("line_hash", F.explode(F.sequence(F.lit(0), F.lit(LINE_PARTS - 1))).alias("part"))
+    return lines.withColumn("part", part).join(parts, ["line_hash", "part"], "left_semi").drop("part")
+
+
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      site_col: str = "source", min_sites: int = MIN_SITES) -> DataFrame:
     """One row per document: id, text without boilerplate lines, and lines dropped."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    spread = spread_lines(docs, text_col, site_col, min_sites).select("line_hash")
-    found = (texts.select("id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
-             .select("id", "text_hash", "at", F.xxhash64(_bare(F.col("line"))).alias("line_hash"))
-             .join(spread, "line_hash", "left_semi")
+    spread = stored(spread_lines(docs, text_col, site_col, min_sites).select("line_hash"), "line_dedup")
+    lines = (texts.select("id", "text_hash", F.posexplode(_lines(F.col("text"))).alias("at", "line"))
+             .select("id", "text_hash", "at", F.xxhash64(_bare(F.col("line"))).alias("line_hash")))
+    found = (_among(lines, spread, "text_hash")
              .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("at")).alias("dropped")))
     found = found.withColumnsRenamed({"id": "found_id", "text_hash": "found_hash"})
     same = F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash"))
