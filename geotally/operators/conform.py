@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotally.functions.values import FIPS_WIDTHS, fips_normal, typed_value
@@ -91,28 +91,53 @@ def merge_extracts(a: DataFrame, b: DataFrame, keys: Sequence[str] = tuple(SURVE
     left = a.select(*normal_keys(a, keys), *[c for c in a.columns if c not in keys]).alias("a")
     right = b.select(*normal_keys(b, keys), *[c for c in b.columns if c not in keys]).alias("b")
     cond = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-    joined = left.join(right, cond, "inner")
-    shared = [c for c in a.columns if c in b.columns and c not in keys]
+    return left.join(right, cond, "inner").select(
+        *_merged_columns(a.columns, b.columns, keys, overlap, suffixes))
+
+
+def _merged_columns(a: Sequence[str], b: Sequence[str], keys: Sequence[str], overlap: str,
+                    suffixes: tuple[str, str]) -> list[Column]:
+    """The keys, then the variables of the joined sides ``a`` and ``b``."""
     out = [F.col(f"a.{k}").alias(k) for k in keys]
-    for c in a.columns:
-        if c in keys:
-            continue
-        if c in shared:
-            if overlap == "coalesce":
+    for side, columns, other, suffix in (("a", a, b, suffixes[0]), ("b", b, a, suffixes[1])):
+        for c in columns:
+            if c in keys:
+                continue
+            if c not in other:
+                out.append(F.col(f"{side}.{c}"))
+            elif overlap != "coalesce":
+                out.append(F.col(f"{side}.{c}").alias(c + suffix))
+            elif side == "a":
                 out.append(F.coalesce(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c))
-            else:
-                out.append(F.col(f"a.{c}").alias(c + suffixes[0]))
-        else:
-            out.append(F.col(f"a.{c}"))
-    for c in b.columns:
-        if c in keys:
-            continue
-        if c in shared:
-            if overlap != "coalesce":
-                out.append(F.col(f"b.{c}").alias(c + suffixes[1]))
-        else:
-            out.append(F.col(f"b.{c}"))
-    return joined.select(*out)
+    return out
+
+
+#: Column of a stored extract that holds its whole key in normal form.
+MERGE_KEY = "_merge_key"
+
+
+def store_for_merging(extract: DataFrame, table: str, buckets: int = 64,
+                      keys: Sequence[str] = tuple(SURVEY_KEYS)) -> None:
+    """Store an extract as the catalog table ``table``, dealt into buckets by its key.
+
+    Extracts stored with as many buckets merge without moving a row.  Take as many as
+    keep a bucket of the largest extract within a task's memory.
+    """
+    rows = extract.select(*normal_keys(extract, keys), *[c for c in extract.columns if c not in keys])
+    # Control characters keep nulls and neighbouring texts apart.
+    key = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0002")) for k in keys])
+    # One sorted file per bucket, which the sort before a merge passes over quickly.
+    (rows.withColumn(MERGE_KEY, key).repartition(buckets, MERGE_KEY)
+     .write.mode("overwrite").bucketBy(buckets, MERGE_KEY).sortBy(MERGE_KEY).saveAsTable(table))
+
+
+def merge_stored(spark: SparkSession, a: str, b: str, keys: Sequence[str] = tuple(SURVEY_KEYS),
+                 overlap: str = "suffix", suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """:func:`merge_extracts` of two tables written by :func:`store_for_merging`."""
+    left, right = spark.table(a), spark.table(b)
+    joined = left.alias("a").join(right.alias("b"), F.col(f"a.{MERGE_KEY}") == F.col(f"b.{MERGE_KEY}"))
+    columns = lambda df: [c for c in df.columns if c != MERGE_KEY]
+    return joined.select(*_merged_columns(columns(left), columns(right), keys, overlap, suffixes))
 
 
 def extract_overlap_report(a: DataFrame, b: DataFrame,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from geotally.operators import conform, profiling
@@ -229,6 +231,17 @@ def merge_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return conform.merge_extracts(_a(spark, folder), _b(spark, folder))
 
 
+def merge_stored_extracts(spark: SparkSession, folder: str, prefix: str | None = None) -> DataFrame:
+    """The two harvests stored in buckets and merged from there without a shuffle.
+
+    The tables are named ``<prefix>_a`` and ``<prefix>_b``, by default anew in each run.
+    """
+    prefix = prefix or f"extract_{uuid.uuid4().hex}"
+    conform.store_for_merging(_a(spark, folder), f"{prefix}_a")
+    conform.store_for_merging(_b(spark, folder), f"{prefix}_b")
+    return conform.merge_stored(spark, f"{prefix}_a", f"{prefix}_b")
+
+
 def combined_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of both harvests in one table that has the variables of both."""
     return conform.combine_extracts([_b(spark, folder), _a(spark, folder)])
@@ -250,6 +263,8 @@ FROM a JOIN b ON {" AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in SURV
 
 MERGE_EXTRACTS_SQL = _merge_sql()
 
+MERGE_STORED_EXTRACTS_SQL = MERGE_EXTRACTS_SQL
+
 COMBINED_EXTRACTS_SQL = f"""
 SELECT {_NORMAL_KEYS}, * EXCLUDE ({", ".join(SURVEY_KEYS)}) FROM extract_b
 UNION ALL BY NAME

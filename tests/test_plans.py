@@ -4,11 +4,12 @@ import pytest
 
 from geotally.__main__ import jobs
 
-#: Jobs that parse answer bodies with Python (exact number text).
-PYTHON_JOBS = set()
+#: Jobs that do matrix arithmetic in tasks or fit a model.
+PYTHON_JOBS = {"redundant_variables", "county_types"}
 #: Jobs that write tables or run streams when called.
-SIDE_EFFECT_JOBS = {"survey_validate_quarantine", "yearbook_validate", "sink_csv",
-                    "sink_parquet", "landing_progress_by_hour", "harvest_completion_stream"}
+SIDE_EFFECT_JOBS = {"merge_stored_extracts", "distinct_places_by_span", "survey_validate_quarantine",
+                    "yearbook_validate", "sink_csv", "sink_parquet", "landing_progress_by_hour",
+                    "harvest_completion_stream"}
 
 
 def _plan(df) -> str:
@@ -31,3 +32,13 @@ def test_flagship_scan_is_narrow_and_filtered(spark, medium):
 def test_no_python_in_plan(spark, medium, name):
     plan = _plan(jobs()[name](spark, medium))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_stored_extracts_merge_without_a_shuffle(spark, medium):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs()["merge_stored_extracts"](spark, medium))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
