@@ -26,7 +26,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotally.llm.components import connected_components
@@ -36,7 +36,7 @@ from geotally.llm.shared import stored, text_of
 HASH_SEED = 42
 #: Shingle hashes counted at a time, so that long texts take bounded memory.
 HASH_BLOCK = 65_536
-#: Fingerprints gathered for one index; a larger segment group is indexed whole.
+#: Fingerprints gathered for one index; a larger segment group is cut by its other bits.
 INDEX_ROWS = 500_000
 
 
@@ -81,13 +81,44 @@ def _indexed(frames: list[pd.DataFrame], max_bits: int) -> pd.DataFrame:
     return pd.DataFrame({"a": node[linked], "b": hub[label][linked]})
 
 
-def fingerprint_links(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Edges (a, b) that connect all ``nodes`` (node, print) within ``max_bits`` of each other."""
-    bounds = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    segments = F.array(*[
-        F.shiftrightunsigned("print", low).bitwiseAND((1 << (high - low)) - 1) * 64 + i
-        for i, (low, high) in enumerate(zip(bounds, bounds[1:], strict=False))])
+def _pieces(width: int, parts: int) -> list[tuple[int, int]]:
+    """(lowest bit, bits) of ``parts`` segments that divide ``width`` bits."""
+    bounds = [width * i // parts for i in range(parts + 1)]
+    return [(low, high - low) for low, high in zip(bounds, bounds[1:], strict=False)]
+
+
+def _bits(value: Column, low: int, size: int) -> Column:
+    return F.shiftrightunsigned(value, low).bitwiseAND((1 << size) - 1)
+
 
+def _segments(nodes: DataFrame, max_bits: int, group_rows: int) -> DataFrame:
+    """``nodes`` once for each of its segments; fingerprints with a link share one at least.
+
+    A segment that more than ``group_rows`` fingerprints share is cut again by their other
+    bits, in which linked ones agree on a segment, too.
+    """
+    parts = max_bits + 1
+    pieces = _pieces(64, parts)
+    value = F.col("print")
+    whole = F.array(*[_bits(value, low, size) * 64 + i for i, (low, size) in enumerate(pieces)])
+    rows = nodes.select("node", "print", F.explode(whole).alias("segment"))
+    # Few and stored, so that Spark can send them to the rows rather than gather those.
+    large = stored(rows.groupBy("segment").count().where(F.col("count") > group_rows).select(
+        F.col("segment").alias("large")), "fingerprints")
+    again = F.lit(None).cast("array<bigint>")
+    for i, (low, size) in enumerate(pieces):
+        end = low + size
+        # Turned so that the segment's own bits come last.
+        others = value if end == 64 else F.shiftrightunsigned(value, end).bitwiseOR(F.shiftleft(value, 64 - end))
+        again = F.when(F.col("segment") % 64 == i, F.array(*[
+            F.xxhash64("segment", F.lit(j), _bits(others, *piece))
+            for j, piece in enumerate(_pieces(64 - size, parts))])).otherwise(again)
+    return rows.join(large, F.col("segment") == F.col("large"), "left").select("node", "print", F.explode(
+        F.when(F.col("large").isNull(), F.array("segment")).otherwise(again)).alias("segment"))
+
+
+def fingerprint_links(nodes: DataFrame, max_bits: int, group_rows: int = INDEX_ROWS) -> DataFrame:
+    """Edges (a, b) that connect all ``nodes`` (node, print) within ``max_bits`` of each other."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
         for batch in batches:  # sorted by segment: cut only between segment values
@@ -104,7 +135,7 @@ def fingerprint_links(nodes: DataFrame, max_bits: int) -> DataFrame:
         if count:
             yield _indexed(held, max_bits)
 
-    return (nodes.select("node", "print", F.explode(segments).alias("segment"))
+    return (_segments(nodes, max_bits, group_rows)
             .repartition("segment").sortWithinPartitions("segment")
             .mapInPandas(run, "a long, b long"))
 

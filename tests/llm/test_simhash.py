@@ -78,6 +78,24 @@ def test_index_links_all_pairs_of_a_key(monkeypatch):
     assert np.array_equal(label, want)
 
 
+def test_large_segment_groups_are_cut_without_losing_a_link(spark):
+    """Clusters of fingerprints that all share their lowest 24 bits."""
+    draw = np.random.default_rng(4)
+    seeds = draw.integers(0, 2 ** 39, 150) << 24 | 0xABCDEF
+    prints = np.unique([seeds, *(seeds ^ (1 << draw.integers(24, 63, 150)) for _ in range(7))])
+    nodes = spark.createDataFrame([(i, int(p)) for i, p in enumerate(prints)], "node long, print long")
+    cut = simhash._segments(nodes, 2, 100)
+    assert cut.groupBy("segment").count().agg({"count": "max"}).first()[0] < len(prints) / 10
+    got = {r.vertex: r.component for r in connected_components(
+        simhash.fingerprint_links(nodes, 2, group_rows=100)).collect()}
+    want = link_groups(np.zeros(len(prints), int), prints.astype(np.uint64)[
+        order := np.argsort(gray_rank(prints.astype(np.uint64)))], 2)
+    groups = {}
+    for place, label in zip(order.tolist(), want.tolist(), strict=True):
+        groups.setdefault(label, []).append(place)
+    assert {i: min(g) for g in groups.values() for i in g} == {i: got.get(i, i) for i in range(len(prints))}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, i) for i in range(1001, 1400)]
