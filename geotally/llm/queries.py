@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -71,10 +72,12 @@ def token_documents(spark: SparkSession, folder: str, tokenizers: str | None = N
 def personal_data_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document with personal data and secrets replaced.
 
-    ``key`` is the secret that surrogates are drawn with, SURROGATE_KEY by default.
+    ``key`` is the secret that surrogates are drawn with, SURROGATE_KEY by default; without
+    either each run draws a key of its own.
     """
     return surrogates.replace_personal_data(
-        read_table(spark, folder, "documents"), key or os.environ.get("SURROGATE_KEY", "geotally"))
+        read_table(spark, folder, "documents"),
+        key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,8 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     bids = []
     for shard, weight in enumerate(weights):
         draw = F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11)
-        unit = (draw.cast("double") + 0.5) / float(2 ** 53)
+        # Below one, to which the largest draws would round.
+        unit = F.least((draw.cast("double") + 0.5) / float(2 ** 53), F.lit(1 - 2.0 ** -53))
         bids.append(F.struct((F.lit(-float(weight)) / F.log(unit)).alias("bid"),
                              F.lit(shard).alias("shard")))
     return F.greatest(*bids)["shard"] if len(bids) > 1 else F.lit(0)

@@ -3,8 +3,10 @@
 Detected are e-mail addresses, phone numbers, IP addresses, payment card and bank
 account numbers, social security numbers, access keys, tokens and passwords, and
 names after a form of address.  A surrogate
-is drawn from a keyed hash of the value, so it is the same wherever the value
-occurs and tells nothing without the key.  It keeps the format: digits stay digits
+is drawn from a keyed hash of the person, number or address meant, not of its spelling:
+a card written with and without spaces stays one card, and 'Mr John Smith', 'Dr Smith' and
+a later 'Smith' in the same document stay one family name.  It is the same wherever the
+value occurs and tells nothing without the key.  It keeps the format: digits stay digits
 and letters stay letters of the same case, IP addresses stay valid, card
 numbers keep their first digit and end in a valid check digit, bank account numbers
 keep their country and have valid check digits, and names follow the
@@ -23,6 +25,7 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +38,9 @@ FEMALE = "Mrs Ms Miss Frau Señora Madame Signora госпожа".split()
 EITHER = "Dr Prof доктор".split()
 
 _TITLE = rf"(?<![\p{{L}}])(?:{'|'.join(MALE + FEMALE + EITHER)})\.? "
+#: A first name or initial, and the small words of a family name.
+_GIVEN = r"(?:\p{Lu}(?:\.|[\p{L}'-]+) )"
+_PARTICLE = r"(?:(?:de|del|della|den|der|di|du|la|van|von) )"
 #: What stands before a secret.  After the words of the second line, which prose uses
 #: as well, only long values with a digit count.
 _SET = r"""["']?\s{0,3}[:=]\s{0,3}["']?"""
@@ -57,7 +63,7 @@ KINDS = {
     "social": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
              r"|(?<![\d.,-])(?:\d{3}[ .-]\d{3}[ .-]\d{4}|0\d{2,4}[ /-]\d{5,8})(?![\d-])",
-    "name": rf"{_TITLE}\p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?",
+    "name": rf"{_TITLE}{_GIVEN}?{_PARTICLE}*\p{{Lu}}[\p{{L}}'-]+",
 }
 ANY = "|".join(f"(?:{p})" for p in KINDS.values())
 
@@ -79,6 +85,10 @@ SYLLABLES = {
     "latin": [c + v for c in "bdfgklmnprstvz" for v in "aeiou"],
     "cyrillic": [c + v for c in "бвгдзклмнпрст" for v in "аеиоу"],
 }
+#: Kinds that are written with and without spaces or dashes.
+SPACED = ("phone", "card", "social", "iban")
+#: Parts that the occurrences of a frequent value are spread over.
+VALUE_PARTS = 8
 LOWER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
 
 
@@ -163,39 +173,68 @@ def _card(value: Column, draw: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _name(value: Column, draw: Column) -> Column:
-    """The form of address with a surrogate name of the same gender, script and length."""
-    title = F.regexp_extract(value, f"^{_TITLE}", 0)
-    pick = lambda names, place: F.get(F.array(*map(F.lit, names.split())),
-                                      _number(draw, place, len(names.split())))
-    gender = F.when(title.rlike("|".join(f"^{t}\\b" for t in MALE)), "male").when(
-        title.rlike("|".join(f"^{t}\\b" for t in FEMALE)), "female").when(
-            _number(draw, 30, 2) == 0, "male").otherwise("female")
-    script = F.when(value.rlike(r"\p{IsCyrillic}+$"), "cyrillic").otherwise("latin")
-    first = F.lit("")
-    for (letters, sex), names in FIRST_NAMES.items():
-        first = F.when((script == letters) & (gender == sex), pick(names, 1)).otherwise(first)
-    family = lambda place: F.when(script == "cyrillic", pick(FAMILY_NAMES["cyrillic"], place)).otherwise(
-        pick(FAMILY_NAMES["latin"], place))
+def _script(name: Column) -> Column:
+    return F.when(name.rlike(r"\p{IsCyrillic}$"), "cyrillic").otherwise("latin")
+
+
+def _pick(names: str, draw: Column, place: int) -> Column:
+    return F.get(F.array(*map(F.lit, names.split())), _number(draw, place, len(names.split())))
+
+
+def _family(name: Column, draw: Column) -> Column:
+    """A family name of the same script."""
+    cyrillic = _script(name) == "cyrillic"
+    family = lambda place: F.when(cyrillic, _pick(FAMILY_NAMES["cyrillic"], draw, place)).otherwise(
+        _pick(FAMILY_NAMES["latin"], draw, place))
     # Later attempts take a double family name, which gives them room.
     last = F.when(F.col("attempt") == 0, family(2)).otherwise(F.concat_ws("-", family(2), family(3)))
     more = F.when(F.col("attempt") > 3, F.concat(F.lit("-"), family(4))).otherwise("")
     # From then on each attempt adds a syllable, so there is always more room.
-    longer = F.when(script == "cyrillic", _added(draw, F.col("attempt") - 4, SYLLABLES["cyrillic"])).otherwise(
+    longer = F.when(cyrillic, _added(draw, F.col("attempt") - 4, SYLLABLES["cyrillic"])).otherwise(
         _added(draw, F.col("attempt") - 4, SYLLABLES["latin"]))
-    full = value.substr(F.length(title) + 1, F.length(value)).contains(" ")
-    return F.concat(title, F.when(full, F.concat(first, F.lit(" "))).otherwise(""), last, more, longer)
+    return F.concat(last, more, longer)
+
+
+def name_parts(value: Column) -> Column:
+    """struct(title, given, particles, family) of a name as it was found."""
+    part = lambda n: F.regexp_extract(value, rf"^({_TITLE})({_GIVEN}?)({_PARTICLE}*)(.*)$", n)
+    return F.struct(part(1).alias("title"), F.trim(part(2)).alias("given"), part(3).alias("particles"),
+                    part(4).alias("family"))
+
+
+def entity_of(value: Column, kind: Column) -> Column:
+    """What a value stands for, whatever its spelling."""
+    return (F.when(kind == "name", F.lower(name_parts(value)["family"])).when(kind == "email", F.lower(value))
+            .when(kind.isin(*SPACED), F.regexp_replace(value, "[^+A-Za-z0-9]", "")).otherwise(value))
+
+
+def _given(given: Column, gender: Column, script: Column, key: str) -> Column:
+    """A first name of the same gender and script; an initial stays an initial."""
+    draw = _draw(F.lower(given), F.lit(0), key)
+    found = F.lit("")
+    for (letters, sex), names in FIRST_NAMES.items():
+        found = F.when((script == letters) & (gender == sex), _pick(names, draw, 1)).otherwise(found)
+    return F.when(given == "", "").when(given.endswith("."), F.concat(F.substring(found, 1, 1), F.lit("."))).otherwise(found)
+
+
+def _poured(value: Column, characters: Column) -> Column:
+    """``value`` with its digits and letters replaced by ``characters`` in turn."""
+    bare = lambda text: F.regexp_replace(text, "[^A-Za-z0-9]", "")
+    placed = F.transform(F.split(value, ""), lambda c, i: F.when(c.rlike("[A-Za-z0-9]"), F.substring(
+        bare(characters), F.length(bare(F.substring(value, F.lit(1), i + 1))), F.lit(1))).otherwise(c))
+    rest = F.substring(bare(characters), F.length(bare(value)) + 1, F.length(characters))
+    return F.concat(F.array_join(placed, ""), rest)
 
 
 def surrogate(value: Column, draw: Column) -> Column:
-    """The surrogate of a value of the columns' ``kind`` and ``attempt``."""
+    """The surrogate of an entity of the columns' ``kind`` and ``attempt``."""
     octets = F.concat_ws(".", *[(_number(draw, i, 223) + 1).cast("string") for i in range(4)])
     email = F.concat(_shaped(F.substring_index(value, "@", 1), draw),
                      _added(draw, F.col("attempt") - 2, LOWER), F.lit("@"),
                      _shaped(F.regexp_extract(value, r"@(.*)\.", 1), F.reverse(draw)),
                      F.lit("."), F.substring_index(value, ".", -1))
     # The country code stays.
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
+    code = F.regexp_extract(value, r"^\+(?:[17]|\d\d)", 0)
     phone = F.concat(code, _shaped(value.substr(F.length(code) + 1, F.length(value)), draw),
                      _added(draw, F.col("attempt") - 2, DIGITS))
     label = F.regexp_extract(value, f"^{_LABEL}", 0)
@@ -211,27 +250,64 @@ def surrogate(value: Column, draw: Column) -> Column:
     kind = F.col("kind")
     return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind.isin("phone", "social"), phone)
             .when(kind == "ip6", _ip6(value, draw)).when(kind == "iban", _iban(value, draw))
-            .when(kind == "card", _card(value, draw)).when(kind == "name", _name(value, draw))
+            .when(kind == "card", _card(value, draw)).when(kind == "name", _family(value, draw))
             .otherwise(secret))
 
 
-def surrogate_table(values: DataFrame, key: str) -> DataFrame:
-    """(value, kind, surrogate) for distinct ``values``; no surrogate repeats or is a value."""
-    todo = stored(values.distinct().withColumn("kind", kind_of(F.col("value")))
-                  .withColumn("attempt", F.lit(0)), "surrogates")
-    real, done = todo.select(F.col("value").alias("surrogate")), None
+def entity_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """(entity, kind, drawn) for distinct ``entities``; none repeats or is an entity itself."""
+    todo = stored(entities.distinct().withColumn("attempt", F.lit(0)), "surrogates")
+    taken, done = todo.select(F.col("entity").alias("plain")), []
     while not todo.isEmpty():
-        draw = _draw(F.col("value"), F.col("attempt"), key)
-        drawn = todo.withColumn("surrogate", let(draw, lambda d: surrogate(F.col("value"), d)))
-        taken = real if done is None else real.union(done.select("surrogate"))
-        free = drawn.join(taken, "surrogate", "left_anti")
-        first = Window.partitionBy("surrogate").orderBy("value")
-        won = free.withColumn("turn", F.row_number().over(first)).where("turn = 1").drop("turn")
-        won = won.select("value", "kind", "surrogate")
-        done = stored(won if done is None else done.union(won), "surrogates")
-        todo = stored(todo.join(done, "value", "left_anti")
+        draw = _draw(F.col("entity"), F.col("attempt"), key)
+        drawn = todo.withColumn("drawn", let(draw, lambda d: surrogate(F.col("entity"), d))).withColumn(
+            "plain", F.when(F.col("kind") == "name", F.lower("drawn")).otherwise(F.col("drawn")))
+        first = Window.partitionBy("plain").orderBy("entity", "kind")
+        won = (drawn.join(taken, "plain", "left_anti").withColumn("turn", F.row_number().over(first))
+               .where("turn = 1").select("entity", "kind", "drawn", "plain"))
+        done.append(stored(won, "surrogates"))
+        taken = taken.union(done[-1].select("plain"))
+        todo = stored(todo.join(done[-1], ["entity", "kind"], "left_anti")
                       .withColumn("attempt", F.col("attempt") + 1), "surrogates")
-    return todo.select("value", "kind", F.lit("").alias("surrogate")) if done is None else done
+    if not done:
+        return todo.select("entity", "kind", F.lit("").alias("drawn"))
+    return reduce(DataFrame.union, done).select("entity", "kind", "drawn")
+
+
+def surrogate_table(values: DataFrame, key: str) -> DataFrame:
+    """(value, kind, surrogate, others) for distinct ``values``.
+
+    ``others`` maps the words of a name that may stand alone elsewhere to their surrogates.
+    """
+    value, kind, name = F.col("value"), F.col("kind"), F.col("name")
+    known = stored(values.distinct().withColumn("kind", kind_of(value))
+                   .withColumn("entity", entity_of(value, kind)), "surrogates")
+    title = name["title"]
+    starts = lambda titles: title.rlike("|".join(f"^{t}\\b" for t in titles))
+    gender = F.when(starts(MALE), "male").when(starts(FEMALE), "female")
+    # 'Dr' tells no gender, but the same person may have another title elsewhere.
+    person = Window.partitionBy("entity", "kind", name["given"])
+    chance = F.when(_number(_draw(F.col("entity"), F.lit(0), key), 30, 2) == 0, "male").otherwise("female")
+    table = (known.join(entity_surrogates(known.select("entity", "kind"), key), ["entity", "kind"])
+             .withColumn("name", F.when(kind == "name", name_parts(value)))
+             .withColumn("gender", F.coalesce(gender, F.max(gender).over(person), chance))
+             .withColumn("given", _given(name["given"], F.col("gender"), _script(name["family"]), key)))
+    full = F.concat(title, F.when(F.col("given") != "", F.concat("given", F.lit(" "))).otherwise(""),
+                    name["particles"], F.col("drawn"))
+    words = F.filter(F.array(F.struct(name["family"].alias("word"), F.col("drawn").alias("surrogate")),
+                             F.struct(name["given"].alias("word"), F.col("given").alias("surrogate"))),
+                     lambda w: w["word"].rlike(r"^[\p{L}'-]{2,}$"))
+    return table.select("value", "kind", F.when(kind == "name", full).when(
+        kind.isin(*SPACED), _poured(value, F.col("drawn"))).otherwise(F.col("drawn")).alias("surrogate"),
+        F.when(kind == "name", words).alias("others"))
+
+
+def _renamed(text: Column, people: Column) -> Column:
+    """``text`` with the words of ``people`` (a map) replaced wherever they stand alone."""
+    any_of = F.concat(F.lit(r"(?<![\p{L}])(?:"), F.array_join(F.map_keys(people), "|"), F.lit(r")(?![\p{L}])"))
+    found = F.transform(F.regexp_extract_all(text, any_of, F.lit(0)), lambda w: people[w])
+    return F.array_join(F.zip_with(F.split(text, any_of, -1), F.concat(found, F.array(F.lit(""))),
+                                   lambda a, b: F.concat(a, b)), "")
 
 
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
@@ -245,12 +321,20 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
     clean = searched.where(~some).select("id", "text", F.lit(0).alias("replaced"))
     found = searched.where(some).withColumn("text_hash", F.xxhash64("text"))
     values = found.select("id", "text_hash", F.posexplode("found").alias("at", "value"))
-    table = surrogate_table(values.select("value"), key)
-    swaps = (values.join(table, "value").groupBy("id", "text_hash")
-             .agg(F.collect_set(F.struct("at", "surrogate")).alias("swaps")))
+    # The occurrences of a frequent value meet its surrogate in several tasks.
+    table = stored(surrogate_table(values.select("value"), key), "surrogates").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(VALUE_PARTS - 1))))
+    values = values.withColumn("part", F.pmod(F.xxhash64("text_hash", "at"), F.lit(VALUE_PARTS)).cast("int"))
+    swaps = (values.join(table, ["value", "part"]).groupBy("id", "text_hash")
+             .agg(F.collect_set(F.struct("at", "surrogate")).alias("swaps"),
+                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("others")))).alias("others")))
     swaps = swaps.withColumnsRenamed({"id": "swap_id", "text_hash": "swap_hash"})
     same = F.col("id").eqNullSafe(F.col("swap_id")) & (F.col("text_hash") == F.col("swap_hash"))
-    between = F.split("text", ANY, -1)
+    # One surrogate a word: 'Mr Kim Lee' and 'Ms Kim Roe' share a first name.
+    first = F.filter("others", lambda w, i: (i == 0) | (F.get(F.col("others"), i - 1)["word"] != w["word"]))
+    between = let(F.split("text", ANY, -1), lambda parts: F.when(F.size("others") > 0, let(
+        F.map_from_entries(first), lambda people: F.transform(parts, lambda part: _renamed(part, people))))
+        .otherwise(parts))
     inserted = F.concat(F.array_sort("swaps")["surrogate"], F.array(F.lit("")))
     changed = found.join(swaps, same).select(
         "id", F.array_join(F.zip_with(between, inserted, lambda a, b: F.concat(a, b)), "").alias("text"),
