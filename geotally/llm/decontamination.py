@@ -240,5 +240,5 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
     found = _find(docs, benchmark, id_col, text_col, "item_id", "text")
-    leaked = stored(found.select(F.col("id").alias("_key")).distinct(), "decontamination")
-    return docs.withColumn("_key", _key(id_col, text_col)).join(leaked, "_key", "left_anti").select(*docs.columns)
+    leaked = stored(found.select(F.col("id").alias("key")).distinct(), "decontamination")
+    return docs.join(leaked, _key(id_col, text_col) == leaked["key"], "left_anti")

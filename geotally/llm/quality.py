@@ -9,8 +9,8 @@ their sum is half of (square of the sum - sum of squares).
 
 The model is fitted on at most ``sample_rows`` labelled documents, drawn by a hash
 of their id, and scores every whole text where it lies.  Null and empty texts
-have structure features only and get a score too.  Without labelled rows every
-score is 0.5.
+have structure features only and get a score too.  Repeated rows get equal scores, and an
+empty table gives none.  Without labelled rows every score is 0.5.
 """
 
 from __future__ import annotations

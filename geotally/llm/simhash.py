@@ -14,8 +14,8 @@ groups of all tasks.
 
 Null and empty texts, and those of white space alone, have fingerprint zero and
 are linked like any other.  Texts shorter than a shingle are one shingle.  Rows
-with a null id get a fingerprint and share their group's component id.  An
-empty table gives an empty result.
+with a null id get a fingerprint and share their group's component id.  Rows with equal
+ids get a fingerprint each.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
