@@ -4,6 +4,11 @@ Poor documents go first, since every later stage then has less to do; then exact
 copies, near duplicates and documents that hold benchmark items.  What is left is
 encoded.  Each stage gets all documents that the stage before it kept, and its
 result is stored before the next one reads it.
+
+A null text is an empty one: it is scored, and of all empty texts one is kept at most.
+Repeated rows are equal texts, of which one stays.  Columns beside those of documents
+are carried along to the last stage, whatever their names.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
