@@ -15,8 +15,8 @@ form of address in gender and the original in script (Latin or Cyrillic).
 Distinct values must stay distinct.  All values of the corpus are therefore listed
 once; where two surrogates collide, or one equals a real value, a further draw is
 made until none does.  Later draws add characters to names, phone numbers, e-mail
-addresses and secrets, so that no number of values uses up their surrogates.  Texts without findings pass straight through; only the
-others are joined with their surrogates.
+addresses and secrets, so that no number of values uses up their surrogates.  Texts
+without findings pass straight through; only the others are joined with their surrogates.
 
 Null texts stay null.  Rows with the same id and text are treated alike.  An empty
 table gives an empty result.
@@ -214,7 +214,8 @@ def _given(given: Column, gender: Column, script: Column, key: str) -> Column:
     found = F.lit("")
     for (letters, sex), names in FIRST_NAMES.items():
         found = F.when((script == letters) & (gender == sex), _pick(names, draw, 1)).otherwise(found)
-    return F.when(given == "", "").when(given.endswith("."), F.concat(F.substring(found, 1, 1), F.lit("."))).otherwise(found)
+    initial = F.concat(F.substring(found, 1, 1), F.lit("."))
+    return F.when(given == "", "").when(given.endswith("."), initial).otherwise(found)
 
 
 def _poured(value: Column, characters: Column) -> Column:

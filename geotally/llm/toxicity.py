@@ -10,8 +10,8 @@ the lexicon's cut-off.
 
 ``learn_lexicon`` derives stems, weights, exceptions and cut-off from labelled
 documents: at most ``sample_rows`` of them, drawn by a hash of their id.  Null and
-empty texts score 0, repeated rows score alike, and an empty table gives no scores.  Without labelled toxic rows the lexicon is empty and every
-text scores 0.
+empty texts score 0, repeated rows score alike, and an empty table gives no scores.
+Without labelled toxic rows the lexicon is empty and every text scores 0.
 """
 
 from __future__ import annotations
