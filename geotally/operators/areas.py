@@ -87,9 +87,11 @@ def smallest_reliable_area(survey: DataFrame, estimate: str = NONCITIZENS, margi
     found, sums = None, rows.groupBy(*places["subdivision"]).agg(
         F.sum("e").alias("e"), F.sum(F.col("m") * F.col("m")).alias("m2"))
     for level, keys in places.items():
-        area = sums.groupBy(*keys).agg(F.sum("e").cast(TOTAL_TYPE).alias("estimate"), F.sqrt(F.sum("m2")).alias("margin"))
+        area = sums.groupBy(*keys).agg(F.sum("e").cast(TOTAL_TYPE).alias("estimate"),
+                                       F.sqrt(F.sum("m2")).alias("margin"))
         good = (F.col("estimate") > 0) & (F.col("margin") <= limit * F.col("estimate").cast("double"))
-        area = area.select(*keys, F.when(good, F.struct(F.lit(level).alias("level"), "estimate", "margin")).alias(level))
+        figures = F.struct(F.lit(level).alias("level"), "estimate", "margin")
+        area = area.select(*keys, F.when(good, figures).alias(level))
         found = area.where("county_subdivision IS NOT NULL") if found is None else found.join(area, keys, "left")
     return found.withColumn("best", F.coalesce(*places)).select(
         *places["subdivision"], F.coalesce("best.level", F.lit("none")).alias("level"), "best.estimate", "best.margin")
@@ -102,7 +104,8 @@ def noncitizen_outlook(survey: DataFrame, last_year: int = 2022, ahead: int = 3)
     the years before them, were off on average.
     """
     people, foreign = usable_value(POPULATION), usable_value(NONCITIZENS)
-    shares = (survey.where(F.col("year") <= last_year).select("state_name", "year", people.alias("p"), foreign.alias("n"))
+    shares = (survey.where(F.col("year") <= last_year)
+              .select("state_name", "year", people.alias("p"), foreign.alias("n"))
               .where("p IS NOT NULL AND n IS NOT NULL").groupBy("state_name", "year").agg(
                   F.try_divide(F.sum("n").cast("double"), F.sum("p").cast("double")).alias("share"))
               .where("share IS NOT NULL").withColumn("x", F.col("year") - last_year))

@@ -56,22 +56,25 @@ def variable_correlations(survey: DataFrame, variables: Sequence[str] | None = N
     """Pearson's correlation of every pair of variables, each over the rows that have both."""
     names = sorted(variables or estimate_columns(survey))
     long = melt(spread(survey.select(*names)), [], names, usable_value)
-    means = {r["variable"]: float(r["mean"] or 0) for r in long.groupBy("variable").agg(F.avg("value").alias("mean")).collect()}
+    means = {r["variable"]: float(r["mean"] or 0)
+             for r in long.groupBy("variable").agg(F.avg("value").alias("mean")).collect()}
     # Sums around the mean lose no digits to the size of the numbers.
     centre = np.array([means.get(n, 0.0) for n in names])
-    cells = spread(survey.select(*names)).select(F.transform(F.array(*names), lambda c: usable_value(c).cast("double")).alias("cells"))
+    cells = spread(survey.select(*names)).select(
+        F.transform(F.array(*names), lambda c: usable_value(c).cast("double")).alias("cells"))
     total = lambda c: F.sum(c).alias(c)
     sums = cells.mapInArrow(_pair_sums(centre), PAIR_SUMS).groupBy("a", "b").agg(
-        *map(total, ("n", "a1", "b1", "a2", "b2", "ab")), F.min("a_low").alias("a_low"), F.max("a_high").alias("a_high"),
+        *map(total, ("n", "a1", "b1", "a2", "b2", "ab")),
+        F.min("a_low").alias("a_low"), F.max("a_high").alias("a_high"),
         F.min("b_low").alias("b_low"), F.max("b_high").alias("b_high"))
     both = F.col("ab") - F.col("a1") * F.col("b1") / F.col("n")
     spread_of = lambda one, two: F.col(two) - F.col(one) * F.col(one) / F.col("n")
     varied = (F.col("n") > 1) & (F.col("a_low") < F.col("a_high")) & (F.col("b_low") < F.col("b_high"))
+    ratio = both / F.sqrt(spread_of("a1", "a2") * spread_of("b1", "b2"))
     name = F.array(*map(F.lit, names))
     return sums.select(
         name[F.col("a")].alias("variable_a"), name[F.col("b")].alias("variable_b"), F.col("n").alias("compared_rows"),
-        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), both / F.sqrt(spread_of("a1", "a2") * spread_of("b1", "b2")))))
-        .alias("correlation"))
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), ratio))).alias("correlation"))
 
 
 def county_types(survey: DataFrame, year: int = 2022, types: int = 5, tries: int = 8) -> DataFrame:

@@ -32,8 +32,9 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     """
     version = f"version-{uuid.uuid4().hex}"
     df.write.partitionBy(*partition_by).parquet(f"{path}/{version}")
-    df.sparkSession.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at")).coalesce(
-        1).write.mode("append").parquet(f"{path}/published")
+    entry = df.sparkSession.range(1).select(F.lit(version).alias("version"),
+                                            F.current_timestamp().alias("published_at"))
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/published")
     return published(df.sparkSession, path)
 
 
