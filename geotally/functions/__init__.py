@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
-from geotally.functions.jsonrecords import json_array_size, json_records
+from geotally.functions.jsonrecords import json_array_size, json_fields, json_records
 from geotally.functions.values import (
     NUMBER_PATTERN,
     fips_normal,
@@ -10,5 +10,5 @@ from geotally.functions.values import (
     typed_value,
 )
 
-__all__ = ["NUMBER_PATTERN", "fips_normal", "is_number", "json_array_size", "json_records",
-           "persons", "sum_total", "typed_value"]
+__all__ = ["NUMBER_PATTERN", "fips_normal", "is_number", "json_array_size", "json_fields",
+           "json_records", "persons", "sum_total", "typed_value"]
